@@ -216,7 +216,7 @@ def assign_minibatches(
     )
     ordered = keyed.repartitionByRange(n_parts, "epoch", "_k", row_id).sortWithinPartitions("epoch", "_k", row_id)
     indexed = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_idx", F.monotonically_increasing_id().bitwise_and(F.lit((1 << 33) - 1))
+        "_idx", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
     )
     from sortline.session import materialize
 
