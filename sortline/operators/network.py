@@ -379,3 +379,33 @@ def train_network(train: DataFrame, val: DataFrame | None, k: int, cfg: NetworkC
         vdata.unpersist()
     best_state = best_state or state
     return Network(d, k, best_state["theta"], best_state["bn"], history, best_epoch, cfg.threshold)
+
+
+@dataclass
+class NetworkModel:
+    """Fit/transform wrapper so the network plugs into the evaluators.
+
+    ``transform`` adds ``probability``, ``confidence``, ``raw_prediction`` and
+    ``prediction`` (-1 below the confidence threshold).
+    """
+
+    cfg: NetworkConfig = field(default_factory=NetworkConfig)
+    k: int = 7
+    val: DataFrame | None = None
+    features: str = "pcs"
+    net: Network | None = None
+
+    def fit(self, train: DataFrame) -> "NetworkModel":
+        self.net = train_network(train, self.val, self.k, self.cfg, self.features)
+        return self
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        if self.net is None:
+            from sortline.operators.features import NotFitted
+
+            raise NotFitted("train the network before scoring")
+        scored = self.net.scores(df, self.features)
+        return scored.withColumn(
+            "prediction",
+            F.when(F.col("confidence") < F.lit(self.cfg.threshold), F.lit(-1)).otherwise(F.col("raw_prediction")).cast("int"),
+        )
