@@ -21,7 +21,7 @@ def duck(folder: str, sql: str) -> pd.DataFrame:
 def _cell(v):
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_cell(x) for x in v)
-    if v is None or (isinstance(v, float) and np.isnan(v)):
+    if v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and np.isnan(v)):
         return None
     if isinstance(v, pd.Timestamp) or hasattr(v, "isoformat"):
         ts = pd.Timestamp(v)
