@@ -277,8 +277,10 @@ class Network:
 
 def _shard_frame(df: DataFrame, features: str, shards: int, seed: int) -> DataFrame:
     shard = F.pmod(F.xxhash64(F.lit(seed), F.col("row_id")), F.lit(shards)).cast("int")
-    return df.select("row_id", F.col(features).alias("x"), F.col("label").alias("y"), shard.alias("shard")).repartition(
-        shards, "shard"
+    return (
+        df.select("row_id", F.col(features).alias("x"), F.col("label").alias("y"), shard.alias("shard"))
+        .repartition(shards, "shard")
+        .sortWithinPartitions("row_id")
     )
 
 
@@ -330,26 +332,35 @@ def train_network(train: DataFrame, val: DataFrame | None, k: int, cfg: NetworkC
         run_lr, dropout, bsz, seed = lr, cfg.dropout, cfg.batch_size, cfg.seed
 
         def run(it, bc=bc, run_lr=run_lr, epoch=epoch):
+            # The partition is one shard, sorted by row_id; its Arrow batches
+            # are consumed one at a time, so a task never holds more than one
+            # batch of rows however large the shard is.
             flat, shapes = bc.value
-            frames = [pdf for pdf in it]
-            if not frames:
+            local, pos = {}, 0
+            for key in STATE_KEYS:
+                size = int(np.prod(shapes[key]))
+                local[key] = flat[pos : pos + size].reshape(shapes[key]).copy()
+                pos += size
+            from pyspark import TaskContext
+
+            # The training unit is the partition: rows reach it by a hash of
+            # row_id, so its membership and order are fixed for a given input.
+            unit = TaskContext.get().partitionId()
+            shard_id, rows, loss_sum = None, 0, 0.0
+            for chunk, pdf in enumerate(it):
+                if len(pdf) == 0:
+                    continue
+                shard_id = unit
+                rng = np.random.default_rng([seed, epoch, unit, chunk])
+                x = np.stack(pdf["x"].to_numpy())
+                y = pdf["y"].to_numpy().astype(int)
+                local, part_loss = train_shard(local, x, y, d, k, run_lr, dropout, bsz, rng)
+                rows += len(y)
+                loss_sum += part_loss
+            if shard_id is None:
                 return
-            pdf = pd.concat(frames).sort_values("row_id")
-            for shard_id, part in pdf.groupby("shard"):
-                local = {}
-                pos = 0
-                for key in STATE_KEYS:
-                    size = int(np.prod(shapes[key]))
-                    local[key] = flat[pos : pos + size].reshape(shapes[key]).copy()
-                    pos += size
-                rng = np.random.default_rng([seed, epoch, int(shard_id)])
-                x = np.stack(part["x"].to_numpy())
-                y = part["y"].to_numpy().astype(int)
-                local, loss_sum = train_shard(local, x, y, d, k, run_lr, dropout, bsz, rng)
-                vec = np.concatenate([local[key].ravel() for key in STATE_KEYS])
-                yield pd.DataFrame(
-                    {"shard": [int(shard_id)], "rows": [len(y)], "loss_sum": [loss_sum], "state": [vec.astype(np.float64).tobytes()]}
-                )
+            vec = np.concatenate([local[key].ravel() for key in STATE_KEYS])
+            yield pd.DataFrame({"shard": [shard_id], "rows": [rows], "loss_sum": [loss_sum], "state": [vec.astype(np.float64).tobytes()]})
 
         parts = data.mapInPandas(run, _OUT).collect()
         bc.unpersist()

@@ -10,7 +10,7 @@ from sortline.operators import pca as P
 from sortline.plans.features import model_ready
 from sortline.plans.prep import clean_table_written
 from sortline.schema import FEATURES, LABEL
-from sortline.session import materialize
+from sortline.session import materialize, spread
 
 
 def fitted_pca(ready: DataFrame, k: int = 10) -> P.PCAModel | None:
@@ -31,7 +31,7 @@ def projected(spark: SparkSession, folder: str, k: int = 10):
     ready, pre = model_ready(spark, folder)
     model = P.require(fitted_pca(ready, k))
     out = model.transform(ready).select("row_id", "split", "pcs", "label")
-    return materialize(out, "projected"), pre, model
+    return spread(materialize(out, "projected")), pre, model
 
 
 def pca_transform(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,6 +23,10 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
+        # One task per core: keep NumPy's BLAS in task workers single-threaded.
+        .config("spark.executorEnv.OPENBLAS_NUM_THREADS", "1")
+        .config("spark.executorEnv.OMP_NUM_THREADS", "1")
+        .config("spark.executorEnv.MKL_NUM_THREADS", "1")
         .getOrCreate()
     )
 
@@ -95,3 +99,17 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def spread(df: DataFrame, key: str = "row_id") -> DataFrame:
+    """Hash-partition ``df`` on ``key`` into at least the cluster's parallelism.
+
+    Inputs stored as few large files (or coalesced by AQE after a small
+    shuffle) can arrive as one or two partitions; CPU-heavy steps such as model
+    training would then run on one core. Tables that already have enough
+    partitions are left alone.
+    """
+    par = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= par:
+        return df
+    return df.repartition(par, key)
