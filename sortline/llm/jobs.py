@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sortline.llm import exact_dedup, language, mixing, near_dedup
+from sortline.llm import decontaminate, exact_dedup, language, mixing, near_dedup, urls
 from sortline.llm.rows import ROW
 from sortline.sources.tables import table_path
 
@@ -68,3 +68,19 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select("doc_id").join(groups, "doc_id", "left").select(
         "doc_id", group.alias("group_id"), (group == F.col("doc_id")).alias("kept")
     )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark items found in documents: one row for each document and item."""
+    items = spark.read.parquet(table_path(folder, "benchmark"))
+    return decontaminate.find_items(documents(spark, folder), items)
+
+
+URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page is blocked, by URL rules and by the pages that it is an alias of."""
+    pages = spark.read.parquet(table_path(folder, "pages")).select("page_id", "url", "html")
+    judged = urls.judge_pages(pages, spark.createDataFrame(URL_RULES, "rule string, action string"))
+    return judged.select(f"{ROW}.page_id", "host", "path", "rule", "verdict")
