@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sortline.llm import decontaminate, exact_dedup, language, mixing, near_dedup, urls
+from sortline.llm import decontaminate, exact_dedup, language, mixing, near_dedup, passages, personal_data, quality, urls
 from sortline.llm.rows import ROW
 from sortline.sources.tables import table_path
 
@@ -84,3 +84,39 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     pages = spark.read.parquet(table_path(folder, "pages")).select("page_id", "url", "html")
     judged = urls.judge_pages(pages, spark.createDataFrame(URL_RULES, "rule string, action string"))
     return judged.select(f"{ROW}.page_id", "host", "path", "rule", "verdict")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of each document, learnt from two thirds of the labelled ones.
+
+    ``held_out`` marks the third whose labels the model has not seen.
+    """
+    docs = documents(spark, folder).select("doc_id", "text")
+    labels = spark.read.parquet(table_path(folder, "labels")).select("doc_id", "quality")
+    field = quality.fit_quality(docs, labels.where(fold(3) != 1))
+    scored = quality.score_quality(docs, field).select(f"{ROW}.doc_id", "score")
+    return scored.select("doc_id", (fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that several documents share, one row for each occurrence."""
+    return passages.repeated_passages(documents(spark, folder).select("doc_id", "text"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data.
+
+    The counts and the digest cover the well-formed identifiers; ``spans`` lists those
+    and the ones found by their surroundings, as ``kind:start:end``.
+    """
+    found = personal_data.find_personal_data(documents(spark, folder).select("doc_id", "text"))
+    of_kind = lambda spans, kind: F.filter(spans, lambda s: s["kind"] == kind)
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    both = F.concat("base", "found")
+    ordered = F.concat(*[F.array_sort(of_kind(both, kind)) for kind in personal_data.KINDS])
+    return found.select(
+        "doc_id",
+        *[F.size(of_kind("base", kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS],
+        F.sha2(listed("base"), 256).alias("base_sha256"),
+        listed(ordered).alias("spans"),
+    )

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sortline.llm.points import CHUNK, chunks, code_points, table
+from sortline.llm.points import CHUNK, chunks, code_points, column_texts, table
 from sortline.llm.rows import ROW, pack, unpack
 from sortline.session import ship_package
 
@@ -57,7 +57,7 @@ def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences of each n-gram by language, summed over pieces of the input."""
     for batch in batches:
         langs = np.array(batch.column("lang").to_pylist(), object)
-        for first, texts in chunks(batch, "text"):
+        for first, texts in chunks(column_texts(batch, "text")):
             own = langs[first : first + len(texts)]
             for lang in sorted(set(own)):
                 joined = " ".join(t for t, of in zip(texts, own) if of == lang)

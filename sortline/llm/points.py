@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -26,11 +26,11 @@ def code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32), ends
 
 
-def chunks(batch: pa.RecordBatch, column: str) -> Iterator[tuple[int, list[str]]]:
-    """The texts of a batch, null as empty, in runs of bounded length with their first row."""
+def chunks(values: Iterable[str | None]) -> Iterator[tuple[int, list[str]]]:
+    """The texts, null as empty, in runs of bounded length with the number of their first."""
     texts, first, size = [], 0, 0
-    for i, value in enumerate(batch.column(column)):
-        text = value.as_py() or ""
+    for i, value in enumerate(values):
+        text = value or ""
         if texts and size + len(text) > CHUNK:
             yield first, texts
             texts, first, size = [], i, 0
@@ -38,3 +38,7 @@ def chunks(batch: pa.RecordBatch, column: str) -> Iterator[tuple[int, list[str]]
         size += len(text)
     if texts:
         yield first, texts
+
+
+def column_texts(batch: pa.RecordBatch, name: str) -> Iterator[str | None]:
+    return (value.as_py() for value in batch.column(name))

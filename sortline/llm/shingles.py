@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sortline.llm.points import chunks, code_points, table
+from sortline.llm.points import chunks, code_points, column_texts, table
 from sortline.session import ship_package
 
 SIZE = 5
@@ -95,7 +95,7 @@ def count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents by word cell in this part of the table; cell -1 counts all documents."""
     total, counts = 0, np.zeros(1 << CELL_BITS, np.int64)
     for batch in batches:
-        for _, texts in chunks(batch, "text"):
+        for _, texts in chunks(column_texts(batch, "text")):
             for words in word_hashes(texts):
                 counts[np.unique(cells(words))] += 1
                 total += len(words) > 0
@@ -106,6 +106,8 @@ def count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def word_rarity(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     """Inverse document frequency of every word cell, over all documents with words.
 
+    It runs from 1 for words in every document to 2 for rare ones. A wider range would
+    count the few altered words of near copies for more than all that they share.
     The table has a fixed 2^18 entries, whatever the number of documents.
     """
     ship_package(docs.sparkSession)
@@ -121,4 +123,4 @@ def word_rarity(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     share = np.full(1 << CELL_BITS, RARE)
     found = counts[counts.index >= 0]
     share[found.index.to_numpy()] = np.clip(found.to_numpy() / total, RARE, 1.0)
-    return (1.0 + np.log(1.0 / share)).astype(np.float32)
+    return (1.0 + np.log(share) / np.log(RARE)).astype(np.float32)
