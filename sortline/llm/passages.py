@@ -1,13 +1,14 @@
 """Passages that repeat across documents, wherever they stand in the text.
 
 A shared passage seldom starts where a line does, so every stretch of 27 words counts
-as a paragraph, and the smallest hash of its five-word shingles is its MinHash. A
-passage of 50 words holds two such paragraphs that do not overlap, one band each, so
-two documents that share it word for word always meet. Neighbouring paragraphs mostly
-have the same MinHash; about one key for twelve words remains.
-
-Documents that share a key are compared with the first document that has it. From the
-shared shingle the match grows in both directions, over small edits, to its full extent.
+as a paragraph, and the smallest hash of its five-word shingles is its MinHash.
+Neighbouring paragraphs mostly have the same one; about one for twelve words remains. A
+passage of 50 words holds two paragraphs that do not overlap, so it has at least two
+MinHashes. Two in a row and their distance make a band, and documents that share a
+band are candidates.
+
+They are compared with the first document that has the band. From the shared place
+the match grows in both directions, over small edits, to its full extent.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ EDIT = 4
 
 
 def paragraph_keys(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the MinHash shingles of all paragraphs stand, and their hashes."""
+    """The bands of a text: where their first shingle stands, and their hashes."""
     n = len(words) - SIZE + 1
     if n < PARAGRAPH:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -40,7 +41,9 @@ def paragraph_keys(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     # Of equal hashes the last one counts, so that a repeated word gives few keys.
     backwards = np.lib.stride_tricks.sliding_window_view(hashes[::-1], PARAGRAPH)
     places = np.unique(n - 1 - np.arange(len(backwards)) - backwards.argmin(axis=1))
-    return places, hashes[places].view(np.int64)
+    one, two = hashes[places[:-1]], hashes[places[1:]]
+    bands = mixed(one * PLACES[0] + two * PLACES[1] + np.diff(places).astype(np.uint64))
+    return places[:-1], bands.view(np.int64)
 
 
 def agreeing(a: np.ndarray, b: np.ndarray) -> int:
