@@ -2,21 +2,14 @@
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
 aggregation buffer, which does not survive a group of billions of rows. The
-exact quantile here is a selection in three distributed passes instead:
+exact quantile here is a selection in distributed passes instead, the same at
+any size:
 
 1. ``percentile_approx`` brackets each wanted rank within a narrow value window;
-2. one pass counts the values below each window and keeps only the values in it;
-3. the few candidates of each window are ranked, and the wanted order statistics
-   are read off and interpolated linearly at position q*(n-1).
-
-Only the candidates (about 6n/accuracy values per group and quantile) are ever
-sorted together. Should a bracket ever miss its rank, that group falls back to
-Spark's exact ``percentile``, so the result is always exact.
-
-Which path runs is decided while planning, from the optimizer's size estimate
-of the input: below ``EXACT_AGGREGATE_LIMIT`` bytes no group can hold more
-values than one aggregation buffer takes comfortably, and the one-pass
-``percentile`` aggregate is cheapest.
+2. one aggregation counts the values below each window as one row, and those in
+   it by distinct value, so a frequent value is one row too;
+3. running totals over range partitions give every candidate its rank, and the
+   wanted order statistics are interpolated linearly at position q*(n-1).
 """
 
 from __future__ import annotations
@@ -26,17 +19,35 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sortline.session import materialize
 
-# Inputs estimated below this many bytes use the one-pass exact aggregate.
-EXACT_AGGREGATE_LIMIT = 1 << 30
 
+def running_totals(df: DataFrame, keys: Sequence[str], order: str, amount: str, output: str = "before") -> DataFrame:
+    """Adds the sum of ``amount`` over the earlier rows of each group, nulls first.
 
-def plan_size_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` in bytes (no job is run)."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return 1 << 62
+    Rows are range-partitioned on the group and the order. Each partition sums its own
+    rows, and the sums of the partitions before it are added, so no task needs a whole
+    group.
+    """
+    place = [*keys, F.col(order).asc_nulls_first()]
+    ordered = df.repartitionByRange(*place).sortWithinPartitions(*place).withColumn("_part", F.spark_partition_id())
+    ordered = materialize(ordered, "ordered")
+    inside = Window.partitionBy("_part", *keys).orderBy(F.col(order).asc_nulls_first())
+    earlier = Window.partitionBy(*keys).orderBy("_part")
+    before = lambda column, window: F.coalesce(
+        F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+    )
+    parts = ordered.groupBy("_part", *keys).agg(F.sum(amount).alias("_total"))
+    offsets = parts.select(*[F.col(k).alias(f"_of_{k}") for k in keys], F.col("_part").alias("_at"), before("_total", earlier).alias("_offset"))
+    same = F.col("_part") == F.col("_at")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_of_{k}"))
+    return (
+        ordered.withColumn("_own", before(amount, inside))
+        .join(offsets, same)
+        .withColumn(output, F.col("_own") + F.col("_offset"))
+        .select(*df.columns, output)
+    )
 
 
 def exact_quantiles(
@@ -45,95 +56,49 @@ def exact_quantiles(
     value: str,
     probs: Sequence[float],
     accuracy: int = 10000,
-    strategy: str = "auto",
 ) -> DataFrame:
     """Exact linear-interpolation quantiles of ``value`` per group of ``keys``.
 
     Returns one row per group and quantile: ``keys``, ``prob``, ``quantile`` and
     ``n`` (the group's count of non-null values). Groups without values are
-    absent. ``strategy`` is ``"aggregate"``, ``"select"`` or ``"auto"`` (by the
-    planned input size).
+    absent.
     """
     keys = list(keys)
     probs = [float(p) for p in probs]
-    base = df.where(F.col(value).isNotNull() & ~F.isnan(value)).select(*keys, F.col(value).alias("_v"))
-    if strategy == "auto":
-        strategy = "aggregate" if plan_size_bytes(base) <= EXACT_AGGREGATE_LIMIT else "select"
-    if strategy == "aggregate":
-        return (
-            base.groupBy(*keys)
-            .agg(F.percentile("_v", probs).alias("_q"), F.count("*").alias("n"))
-            .select(*keys, "n", F.posexplode("_q").alias("_i", "quantile"))
-            .withColumn("prob", F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("_i") + 1))
-            .select(*keys, "prob", "quantile", "n")
-        )
+    base = df.where(F.col(value).isNotNull() & ~F.isnan(value)).select(*keys, F.col(value).cast("double").alias("_v"))
+    # The sketch's rank error is at most n / accuracy; the window is three times as wide.
     margin = 3.0 / accuracy
-
-    bracket_probs = []
-    for p in probs:
-        bracket_probs += [max(0.0, p - margin), min(1.0, p + margin)]
-    stats = base.groupBy(*keys).agg(
-        F.count("*").alias("_n"),
-        F.percentile_approx("_v", bracket_probs, accuracy).alias("_approx"),
-    )
-    targets = []
+    edges = [min(max(p + side, 0.0), 1.0) for p in probs for side in (-margin, margin)]
+    stats = base.groupBy(*keys).agg(F.count("*").alias("n"), F.percentile_approx("_v", edges, accuracy).alias("_edges"))
+    wanted = []
     for i, p in enumerate(probs):
-        lo_open = p - margin <= 0.0
-        hi_open = p + margin >= 1.0
-        pos = F.lit(p) * (F.col("_n") - 1)
-        targets.append(
-            F.struct(
-                F.lit(i).alias("_i"),
-                F.lit(p).alias("prob"),
-                (F.lit(float("-inf")) if lo_open else F.col("_approx")[2 * i]).alias("_lo"),
-                (F.lit(float("inf")) if hi_open else F.col("_approx")[2 * i + 1]).alias("_hi"),
-                F.floor(pos).cast("long").alias("_r1"),
-                F.ceil(pos).cast("long").alias("_r2"),
-                (pos - F.floor(pos)).alias("_frac"),
-            )
-        )
-    tgt = stats.select(*keys, "_n", F.inline(F.array(*targets)))
-
-    joined = base.join(tgt, keys)
-    below = joined.groupBy(*keys, "_i").agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
-    cand = joined.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-    w = Window.partitionBy(*keys, "_i").orderBy("_v")
-    ranked = (
-        cand.join(below, keys + ["_i"])
-        .withColumn("_rank", F.row_number().over(w) - 1 + F.col("_below"))
-        .where((F.col("_rank") == F.col("_r1")) | (F.col("_rank") == F.col("_r2")))
-    )
-    picked = ranked.groupBy(*keys, "_i", "prob", "_n", "_frac").agg(
-        F.max(F.when(F.col("_rank") == F.col("_r1"), F.col("_v"))).alias("_v1"),
-        F.max(F.when(F.col("_rank") == F.col("_r2"), F.col("_v"))).alias("_v2"),
-    )
-    found = picked.where(F.col("_v1").isNotNull() & F.col("_v2").isNotNull()).select(
-        *keys,
-        "prob",
-        (F.col("_v1") + F.col("_frac") * (F.col("_v2") - F.col("_v1"))).alias("quantile"),
-        F.col("_n").alias("n"),
+        at = F.lit(p) * (F.col("n") - 1)
+        # In a small group the margin is less than one rank, so its window is open.
+        few = F.col("n") <= accuracy
+        low = F.when(few | F.lit(p <= margin), float("-inf")).otherwise(F.col("_edges")[2 * i])
+        high = F.when(few | F.lit(p >= 1 - margin), float("inf")).otherwise(F.col("_edges")[2 * i + 1])
+        wanted.append(F.struct(
+            F.lit(p).alias("prob"), low.alias("_low"), high.alias("_high"),
+            F.floor(at).alias("_rank"), (at - F.floor(at)).alias("_part_way"),
+        ))
+    targets = materialize(stats.select(*keys, "n", F.inline(F.array(*wanted))), "quantile-targets")
+
+    group = [*keys, "prob"]
+    counted = (
+        base.join(targets, keys)
+        .where(F.col("_v") <= F.col("_high"))
+        .groupBy(*group, "n", "_rank", "_part_way", F.when(F.col("_v") >= F.col("_low"), F.col("_v")).alias("_v"))
+        .agg(F.count("*").alias("_count"))
     )
-    # Any bracket that missed its rank is answered by the exact aggregate.
-    missed = tgt.join(found.select(*keys, "prob"), keys + ["prob"], "left_anti").select(*keys).distinct()
-    fallback = (
-        base.join(missed, keys, "left_semi")
-        .groupBy(*keys)
-        .agg(F.percentile("_v", probs).alias("_q"), F.count("*").alias("n"))
-        .select(*keys, "n", F.posexplode("_q").alias("_i", "quantile"))
-        .withColumn("prob", F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("_i") + 1))
-        .join(missed, keys, "left_semi")
-        .select(*keys, "prob", "quantile", "n")
+    ranked = running_totals(counted, group, "_v", "_count")
+    holds = lambda rank: F.max(F.when((F.col("before") <= rank) & (rank < F.col("before") + F.col("_count")), F.col("_v")))
+    last = F.col("n") - 1
+    found = ranked.groupBy(*group, "n", "_part_way").agg(
+        holds(F.col("_rank")).alias("_first"), holds(F.least(F.col("_rank") + 1, last)).alias("_second")
     )
-    fallback = fallback.join(found.select(*keys, "prob"), keys + ["prob"], "left_anti")
-    return found.unionByName(fallback)
-
-
-def wide_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float], **kw) -> DataFrame:
-    """``exact_quantiles`` with one column per quantile (``q0``, ``q1``, ...)."""
-    keys = list(keys)
-    long = exact_quantiles(df, keys, value, probs, **kw)
-    aggs = [F.max(F.when(F.col("prob") == F.lit(float(p)), F.col("quantile"))).alias(f"q{i}") for i, p in enumerate(probs)]
-    return long.groupBy(*keys).agg(F.max("n").alias("n"), *aggs)
+    first = F.coalesce("_first", F.raise_error(F.lit("a quantile lies outside its window")).cast("double"))
+    between = F.when(F.col("_part_way") > 0, F.col("_part_way") * (F.col("_second") - first)).otherwise(0.0)
+    return found.select(*group, (first + between).alias("quantile"), "n")
 
 
 def to_long(df: DataFrame, ids: Sequence[str], columns: Sequence[str], name: str = "feature", value: str = "value") -> DataFrame:

@@ -48,11 +48,10 @@ def ratio_rule(num: str = "Area", den: str = "ConvexArea") -> Column:
 
 
 def perimeter_rule(area: str = "Area", roundness: str = "roundness") -> Column:
-    """``sqrt(4*pi*area/roundness)`` where roundness is positive, else null."""
-    return F.when(
-        F.col(area).isNotNull() & (F.col(roundness) > 0),
-        F.sqrt(F.lit(FOUR_PI) * F.col(area).cast("double") / F.col(roundness)),
-    )
+    """``sqrt(4*pi*area/roundness)`` where roundness is positive and that is finite, else null."""
+    # NaN counts as greater than any number, so the last condition drops it as well.
+    length = F.sqrt(F.lit(FOUR_PI) * F.col(area).cast("double") / F.col(roundness))
+    return F.when(F.col(area).isNotNull() & (F.col(roundness) > 0) & (length < float("inf")), length)
 
 
 # The formula fills, in the order they are applied: (column, rule, inputs).

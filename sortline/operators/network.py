@@ -1,14 +1,16 @@
 """The feed-forward network: d -> 128 -> 64 -> 32 -> k with batch norm, ReLU,
 dropout after the first two hidden layers, trained by Adam on cross-entropy.
 
-Training is data-parallel over a fixed number of shards (rows are assigned to
-a shard by a hash of row_id). Each epoch is one Spark job: every task receives
-the current parameters and optimizer state by broadcast, runs mini-batch Adam
-over its shard's rows in a seeded shuffled order, and returns its updated
-state; the driver averages the states weighted by rows (local SGD / federated
-averaging). Validation loss is a second, scoring-only job. The driver holds
-only the parameter vector (about 12k numbers) and per-epoch losses; rows stay
-on the executors.
+Training is data-parallel over shards of about 4,096 rows (rows are assigned to
+a shard by a hash of row_id), each in a partition of its own. Each epoch is one
+Spark job: every task receives the current parameters and optimizer state by
+broadcast, runs mini-batch Adam over its shard's rows in a seeded shuffled
+order, and returns its updated state; the states are averaged, weighted by rows
+(local SGD / federated averaging), in a tree on the executors. The same tasks
+score the validation rows with the state they received, so an epoch's validation
+loss comes with the job of the next one. Shards depend on the rows alone, so
+another cluster trains the same network. The driver holds only the parameter
+vector (about 12k numbers) and per-epoch losses; rows stay on the executors.
 
 The per-row arithmetic is NumPy on Arrow batches inside the tasks.
 """
@@ -24,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sortline.operators.merging import PART_SCHEMA, as_part, total_vector
 from sortline.session import ship_package
 
 HIDDEN = (128, 64, 32)
@@ -192,8 +195,6 @@ def train_shard(state, x, y, d, k, lr, dropout, batch_size, rng):
     """One epoch of Adam over a shard. Returns (state, summed batch loss x rows)."""
     total = 0.0
     for idx in batches(len(y), batch_size, rng):
-        if len(idx) < 2:
-            continue
         loss, grad, bn = loss_and_grad(state["theta"], state["bn"], x[idx], y[idx], d, k, dropout, rng)
         adam_step(state, grad, lr)
         state["bn"] = bn
@@ -204,16 +205,6 @@ def train_shard(state, x, y, d, k, lr, dropout, batch_size, rng):
 # --- distributed driver loop -------------------------------------------------------
 
 STATE_KEYS = ("theta", "m", "v", "t", "bn")
-_OUT = T.StructType(
-    [
-        T.StructField("shard", T.IntegerType()),
-        T.StructField("rows", T.LongType()),
-        T.StructField("loss_sum", T.DoubleType()),
-        T.StructField("state", T.BinaryType()),
-    ]
-)
-
-
 def _flat(state) -> np.ndarray:
     return np.concatenate([state[key].ravel() for key in STATE_KEYS])
 
@@ -240,7 +231,6 @@ class NetworkConfig:
     threshold: float = 0.4
     seed: int = 0
     rows_per_shard: int = 4096
-    max_shards: int | None = None
 
 
 @dataclass
@@ -275,31 +265,52 @@ class Network:
         )
 
 
-def _shard_frame(df: DataFrame, features: str, shards: int, seed: int) -> DataFrame:
+def _shard_frame(df: DataFrame, features: str, shards: int, seed: int, watched: bool) -> DataFrame:
+    """Labelled rows with their shard; ``watched`` marks validation rows."""
     shard = F.pmod(F.xxhash64(F.lit(seed), F.col("row_id")), F.lit(shards)).cast("int")
-    return (
-        df.select("row_id", F.col(features).alias("x"), F.col("label").alias("y"), shard.alias("shard"))
-        .repartition(shards, "shard")
-        .sortWithinPartitions("row_id")
+    return df.where(F.col("label").isNotNull()).select(
+        "row_id", F.col(features).alias("x"), F.col("label").alias("y"), shard.alias("shard"), F.lit(watched).alias("watched")
     )
 
 
-def mean_loss(df: DataFrame, theta, bn, d: int, k: int) -> float | None:
-    """Mean cross-entropy of labelled rows (columns x, y) in inference mode."""
-    bc = df.sparkSession.sparkContext.broadcast((theta, bn))
+def loss_sum(theta: np.ndarray, bn: np.ndarray, x: np.ndarray, y: np.ndarray, d: int, k: int) -> float:
+    """Summed cross-entropy in inference mode."""
+    p = softmax(forward_eval(theta, bn, x, d, k))
+    return float(-np.log(np.maximum(p[np.arange(len(y)), y], 1e-300)).sum())
 
-    @F.pandas_udf(T.DoubleType())
-    def row_loss(x: pd.Series, y: pd.Series) -> pd.Series:
-        th, b = bc.value
-        if len(x) == 0:
-            return pd.Series([], dtype=float)
-        p = softmax(forward_eval(th, b, np.stack(x.to_numpy()), d, k))
-        yy = y.to_numpy().astype(int)
-        return pd.Series(-np.log(np.maximum(p[np.arange(len(yy)), yy], 1e-300)))
 
-    row = df.agg(F.avg(row_loss("x", "y")).alias("l")).first()
+@dataclass
+class _Epoch:
+    """What one job returns: the merged state, its train loss, and the loss of the state before."""
+
+    state: dict[str, np.ndarray]
+    train_loss: float
+    val_loss_before: float | None
+
+
+def _run_epoch(data: DataFrame, shards: int, state, epoch: int, lr: float, cfg: NetworkConfig, d: int, k: int) -> _Epoch:
+    bc = data.sparkSession.sparkContext.broadcast(state)
+
+    def run(chunks):
+        # A partition is one shard: a few thousand rows, so it fits in the task.
+        shard = pd.concat(list(chunks), ignore_index=True)
+        if len(shard) == 0:
+            return
+        number = int(shard["shard"].iloc[0])
+        local = {key: value.copy() for key, value in bc.value.items()}
+        x, y = np.stack(shard["x"].to_numpy()), shard["y"].to_numpy().astype(int)
+        watched = shard["watched"].to_numpy()
+        val_loss = loss_sum(local["theta"], local["bn"], x[watched], y[watched], d, k) if watched.any() else 0.0
+        rows, train_loss = int((~watched).sum()), 0.0
+        if rows and epoch <= cfg.epochs:
+            rng = np.random.default_rng([cfg.seed, epoch, number])
+            local, train_loss = train_shard(local, x[~watched], y[~watched], d, k, lr, cfg.dropout, cfg.batch_size, rng)
+        yield as_part(number, np.concatenate([_flat(local) * rows, [rows, train_loss, watched.sum(), val_loss]]))
+
+    total = total_vector(data.mapInPandas(run, PART_SCHEMA), shards)
     bc.unpersist()
-    return None if row["l"] is None else float(row["l"])
+    rows, train_loss, val_rows, val_loss = total[-4:]
+    return _Epoch(_unflat(total[:-4] / rows, state), train_loss / rows, val_loss / val_rows if val_rows else None)
 
 
 def train_network(train: DataFrame, val: DataFrame | None, k: int, cfg: NetworkConfig, features: str = "pcs") -> Network:
@@ -307,88 +318,45 @@ def train_network(train: DataFrame, val: DataFrame | None, k: int, cfg: NetworkC
 
     Learning-rate halving on a plateau of the watched loss (val, or train
     without val) and early stopping follow ``cfg``; the weights of the epoch
-    with the lowest watched loss are restored.
+    with the lowest watched loss are restored. The next epoch runs while the last
+    one's validation loss is computed; if that loss lowers the learning rate, the
+    epoch is run again with the new rate.
     """
-    spark = train.sparkSession
-    ship_package(spark)
+    ship_package(train.sparkSession)
     train = train.where(F.col("label").isNotNull())
     n = train.count()
     d = len(train.select(features).first()[0])
-    par = spark.sparkContext.defaultParallelism
-    shards = max(1, min(cfg.max_shards or par, math.ceil(n / cfg.rows_per_shard)))
-    data = _shard_frame(train, features, shards, cfg.seed).cache()
-    vdata = None
+    shards = max(1, math.ceil(n / cfg.rows_per_shard))
+    data = _shard_frame(train, features, shards, cfg.seed, False)
     if val is not None:
-        vdata = val.where(F.col("label").isNotNull()).select(F.col(features).alias("x"), F.col("label").alias("y")).cache()
-        if vdata.limit(1).count() == 0:
-            vdata = None
-    state = initial_state(d, k, cfg.seed)
-    lr = cfg.lr
-    best, best_state, best_epoch = math.inf, None, 0
+        data = data.unionByName(_shard_frame(val, features, shards, cfg.seed, True))
+    data = data.repartitionById(shards, F.col("shard")).sortWithinPartitions("watched", "row_id").persist()
+
+    state, lr = initial_state(d, k, cfg.seed), cfg.lr
+    best, best_state, best_epoch = math.inf, state, 0
     plateau_best, bad, since_best = math.inf, 0, 0
     history = []
+    done = _run_epoch(data, shards, state, 1, lr, cfg, d, k)
     for epoch in range(1, cfg.epochs + 1):
-        bc = spark.sparkContext.broadcast((_flat(state), {kk: state[kk].shape for kk in STATE_KEYS}))
-        run_lr, dropout, bsz, seed = lr, cfg.dropout, cfg.batch_size, cfg.seed
-
-        def run(it, bc=bc, run_lr=run_lr, epoch=epoch):
-            # The partition is one shard, sorted by row_id; its Arrow batches
-            # are consumed one at a time, so a task never holds more than one
-            # batch of rows however large the shard is.
-            flat, shapes = bc.value
-            local, pos = {}, 0
-            for key in STATE_KEYS:
-                size = int(np.prod(shapes[key]))
-                local[key] = flat[pos : pos + size].reshape(shapes[key]).copy()
-                pos += size
-            from pyspark import TaskContext
-
-            # The training unit is the partition: rows reach it by a hash of
-            # row_id, so its membership and order are fixed for a given input.
-            unit = TaskContext.get().partitionId()
-            shard_id, rows, loss_sum = None, 0, 0.0
-            for chunk, pdf in enumerate(it):
-                if len(pdf) == 0:
-                    continue
-                shard_id = unit
-                rng = np.random.default_rng([seed, epoch, unit, chunk])
-                x = np.stack(pdf["x"].to_numpy())
-                y = pdf["y"].to_numpy().astype(int)
-                local, part_loss = train_shard(local, x, y, d, k, run_lr, dropout, bsz, rng)
-                rows += len(y)
-                loss_sum += part_loss
-            if shard_id is None:
-                return
-            vec = np.concatenate([local[key].ravel() for key in STATE_KEYS])
-            yield pd.DataFrame({"shard": [shard_id], "rows": [rows], "loss_sum": [loss_sum], "state": [vec.astype(np.float64).tobytes()]})
-
-        parts = data.mapInPandas(run, _OUT).collect()
-        bc.unpersist()
-        rows = sum(r["rows"] for r in parts)
-        avg = sum(np.frombuffer(r["state"], dtype=np.float64) * r["rows"] for r in parts) / rows
-        state = _unflat(avg, state)
-        train_loss = sum(r["loss_sum"] for r in parts) / rows
-        val_loss = mean_loss(vdata, state["theta"], state["bn"], d, k) if vdata is not None else None
-        watched = val_loss if val_loss is not None else train_loss
-        history.append((epoch, train_loss, val_loss, run_lr))
+        state, used_lr = done.state, lr
+        ahead = _run_epoch(data, shards, state, epoch + 1, lr, cfg, d, k)
+        watched = done.train_loss if ahead.val_loss_before is None else ahead.val_loss_before
+        history.append((epoch, done.train_loss, ahead.val_loss_before, used_lr))
         if watched < best:
-            best, best_epoch, since_best = watched, epoch, 0
-            best_state = {kk: v.copy() for kk, v in state.items()}
+            best, best_state, best_epoch, since_best = watched, state, epoch, 0
         else:
             since_best += 1
         if watched < plateau_best * (1 - cfg.plateau_threshold):
             plateau_best, bad = watched, 0
         else:
             bad += 1
-        if bad > cfg.plateau_patience:
-            lr *= cfg.plateau_factor
-            bad = 0
-        if since_best >= cfg.patience:
+        if since_best >= cfg.patience or epoch == cfg.epochs:
             break
+        if bad > cfg.plateau_patience:
+            lr, bad = lr * cfg.plateau_factor, 0
+            ahead = _run_epoch(data, shards, state, epoch + 1, lr, cfg, d, k)
+        done = ahead
     data.unpersist()
-    if vdata is not None:
-        vdata.unpersist()
-    best_state = best_state or state
     return Network(d, k, best_state["theta"], best_state["bn"], history, best_epoch, cfg.threshold)
 
 

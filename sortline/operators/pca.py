@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from sortline.operators.features import NotFitted
 
 
+TABLE_SCHEMA = "component int, loadings array<double>, mean array<double>, ratio double"
+
+
 @dataclass
 class PCAModel:
     components: np.ndarray  # k x d, unit rows, largest |entry| positive
@@ -43,7 +46,7 @@ class PCAModel:
             (i, [float(v) for v in comp], [float(v) for v in self.mean], float(r))
             for i, (comp, r) in enumerate(zip(self.components, self.ratio))
         ]
-        return spark.createDataFrame(rows, "component int, loadings array<double>, mean array<double>, ratio double")
+        return spark.createDataFrame(rows, TABLE_SCHEMA)
 
 
 def _covariance(df: DataFrame, features: str, d: int) -> tuple[np.ndarray, np.ndarray, int]:

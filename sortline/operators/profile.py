@@ -105,7 +105,7 @@ def correlation_matrix(df: DataFrame, features: Sequence[str] = FEATURES) -> Dat
     column is constant.
     """
     feats = list(features)
-    means = df.agg(*[F.avg(f).alias(f) for f in feats]).first()
+    means = df.agg(*[F.avg(f).alias(f) for f in feats], *[(F.min(f) < F.max(f)).alias(f"_varies_{f}") for f in feats]).first()
     centred = df.select(*[(F.col(f) - F.lit(means[f] if means[f] is not None else 0.0)).alias(f"_c{i}") for i, f in enumerate(feats)])
     pairs = [(i, j) for i in range(len(feats)) for j in range(i, len(feats))]
     sums = centred.agg(*[F.sum(F.col(f"_c{i}") * F.col(f"_c{j}")).alias(f"_s_{i}_{j}") for i, j in pairs]).first()
@@ -116,7 +116,7 @@ def correlation_matrix(df: DataFrame, features: Sequence[str] = FEATURES) -> Dat
             lo, hi = min(i, j), max(i, j)
             sii, sjj, sij = sums[f"_s_{i}_{i}"], sums[f"_s_{j}_{j}"], sums[f"_s_{lo}_{hi}"]
             r = None
-            if sii and sjj and sii > 0 and sjj > 0:
+            if means[f"_varies_{a}"] and means[f"_varies_{b}"] and sii > 0 and sjj > 0:
                 r = 1.0 if i == j else max(-1.0, min(1.0, sij / math.sqrt(sii * sjj)))
             rows.append((a, b, r))
     return df.sparkSession.createDataFrame(rows, "a string, b string, r double")

@@ -96,13 +96,10 @@ def label_conflicts(rows: DataFrame, train: DataFrame, features: Sequence[str] =
     """Leaked rows whose label differs from every train label of their tuple.
 
     Train labels are first reduced to the distinct labels per tuple (at most
-    the number of classes), so the join never multiplies a hot tuple's rows.
+    the number of classes), so the join never multiplies a hot tuple's rows. A
+    tuple whose train rows have no label at all gives an empty list.
     """
-    tuple_labels = (
-        train.where(F.col(label).isNotNull())
-        .groupBy(*features)
-        .agg(F.array_sort(F.collect_set(label)).alias("train_classes"))
-    )
+    tuple_labels = train.groupBy(*features).agg(F.array_sort(F.collect_set(label)).alias("train_classes"))
     probe = rows.where(F.col(label).isNotNull()).select(row_id, split, label, *features)
     joined = probe.join(tuple_labels, [probe[c].eqNullSafe(tuple_labels[c]) for c in features])
     return joined.where(~F.array_contains("train_classes", F.col(label))).select(

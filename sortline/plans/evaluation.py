@@ -81,7 +81,24 @@ def train_noise_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Default forest refitted on noisy train features; clean test accuracy."""
     _, train, _, test, _ = _rows(spark, folder)
     out = EV.train_noise_sweep(lambda: M.Forest(), train, test.where(F.col("label").isNotNull()))
-    return spark.createDataFrame(out, "noise string, intensity double, accuracy double")
+    return spark.createDataFrame(out, NOISE_ACCURACY)
+
+
+NOISE_ACCURACY = "noise string, intensity double, accuracy double"
+
+
+def train_noise_network(spark: SparkSession, folder: str) -> DataFrame:
+    """The network refitted on noisy train features for up to 30 epochs; clean test accuracy."""
+    _, train, val, test, pre = _rows(spark, folder)
+    fresh = lambda: make_model("ANN", DEFAULTS["ANN"], val, len(pre.codes.labels), epochs=30, patience=5)
+    return spark.createDataFrame(EV.train_noise_sweep(fresh, train, test), NOISE_ACCURACY)
+
+
+def train_noise_svm(spark: SparkSession, folder: str) -> DataFrame:
+    """The RBF classifier refitted on noisy train features; clean test accuracy."""
+    _, train, _, test, _ = _rows(spark, folder)
+    out = EV.train_noise_sweep(lambda: make_model("SVM", DEFAULTS["SVM"]), train, test)
+    return spark.createDataFrame(out, NOISE_ACCURACY)
 
 
 def scoring_throughput(spark: SparkSession, folder: str, model: str = "RF") -> DataFrame:

@@ -17,20 +17,24 @@ def fitted_pca(ready: DataFrame, k: int = 10) -> P.PCAModel | None:
     return P.fit_pca(ready.where(F.col("split") == "train"), k)
 
 
-def pca_fit(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten leading components of the clipped, scaled train features."""
+def pca_fit(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The leading components of the clipped, scaled train features; none for k = -1."""
+    if k == -1:
+        return spark.createDataFrame([], P.TABLE_SCHEMA)
     ready, _ = model_ready(spark, folder)
-    return P.require(fitted_pca(ready)).table(spark)
+    return P.require(fitted_pca(ready, k)).table(spark)
 
 
 def projected(spark: SparkSession, folder: str, k: int = 10):
     """Every prepared row projected on train's components, written once.
 
+    With k = -1 the scaled features themselves stand in for the projection.
     Returns (rows with ``pcs`` and ``label``, preprocessor, PCA model).
     """
     ready, pre = model_ready(spark, folder)
-    model = P.require(fitted_pca(ready, k))
-    out = model.transform(ready).select("row_id", "split", "pcs", "label")
+    model = fitted_pca(ready, k)
+    rows = model.transform(ready) if model else ready.withColumn("pcs", F.col("features"))
+    out = rows.select("row_id", "split", "pcs", "label")
     return spread(materialize(out, "projected")), pre, model
 
 
@@ -39,15 +43,17 @@ def pca_transform(spark: SparkSession, folder: str) -> DataFrame:
     return projected(spark, folder)[0]
 
 
-def _self_scaled_train(spark: SparkSession, folder: str) -> DataFrame:
-    train = clean_table_written(spark, folder).where(F.col("split") == "train")
-    scaler = FT.fit_scale(train)
-    return scaler.transform(train, "features")
+def _clean_train(spark: SparkSession, folder: str) -> DataFrame:
+    return clean_table_written(spark, folder).where(F.col("split") == "train")
 
 
 def pca_projection_2d(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned train rows on their two leading components, null labels as Unknown."""
-    rows = _self_scaled_train(spark, folder)
+    return projection_2d(_clean_train(spark, folder))
+
+
+def projection_2d(train: DataFrame) -> DataFrame:
+    rows = FT.fit_scale(train).transform(train, "features")
     model = P.fit_pca(rows, 2)
     pcs = model.project("features")
     return rows.select(
@@ -57,9 +63,12 @@ def pca_projection_2d(spark: SparkSession, folder: str) -> DataFrame:
 
 def pca_variance(spark: SparkSession, folder: str) -> DataFrame:
     """Explained and cumulative variance ratio of all components, against 95%."""
-    rows = _self_scaled_train(spark, folder)
-    model = P.fit_pca(rows, len(FEATURES))
-    table = spark.createDataFrame(
+    return variance_table(_clean_train(spark, folder))
+
+
+def variance_table(train: DataFrame) -> DataFrame:
+    model = P.fit_pca(FT.fit_scale(train).transform(train, "features"), len(FEATURES))
+    table = train.sparkSession.createDataFrame(
         [(i + 1, float(r)) for i, r in enumerate(model.ratio)], "component int, ratio double"
     )
     w = Window.orderBy("component").rowsBetween(Window.unboundedPreceding, 0)

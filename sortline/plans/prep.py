@@ -17,7 +17,7 @@ from sortline.plans.sql_parts import (
     label_sql,
     number_sql,
 )
-from sortline.schema import FEATURES, LABEL
+from sortline.schema import FEATURES, LABEL, TEXT_FEATURES
 from sortline.session import materialize, work_folder
 from sortline.sources.tables import scan_rows
 
@@ -27,7 +27,7 @@ from sortline.sources.tables import scan_rows
 
 def label_repair(spark: SparkSession, folder: str) -> DataFrame:
     """Canonical variety labels per row."""
-    return C.repair_labels(scan_rows(spark, folder)).select("row_id", LABEL)
+    return C.repair_labels(scan_rows(spark, folder, [LABEL])).select("row_id", LABEL)
 
 
 LABEL_REPAIR_SQL = f"WITH {SCANS_CTE} SELECT row_id, {label_sql('Class')} AS Class FROM scans"
@@ -35,7 +35,7 @@ LABEL_REPAIR_SQL = f"WITH {SCANS_CTE} SELECT row_id, {label_sql('Class')} AS Cla
 
 def parse_numeric(spark: SparkSession, folder: str) -> DataFrame:
     """Solidity and Compactness parsed from text."""
-    return C.parse_text_numbers(scan_rows(spark, folder)).select("row_id", "Solidity", "Compactness")
+    return C.parse_text_numbers(scan_rows(spark, folder, TEXT_FEATURES)).select("row_id", "Solidity", "Compactness")
 
 
 PARSE_NUMERIC_SQL = (
@@ -46,7 +46,7 @@ PARSE_NUMERIC_SQL = (
 
 def sign_repair(spark: SparkSession, folder: str) -> DataFrame:
     """Area with negated values restored."""
-    return C.repair_sign(scan_rows(spark, folder)).select("row_id", "Area")
+    return C.repair_sign(scan_rows(spark, folder, ["Area"])).select("row_id", "Area")
 
 
 SIGN_REPAIR_SQL = f"WITH {SCANS_CTE} SELECT row_id, abs(Area) AS Area FROM scans"
@@ -54,8 +54,8 @@ SIGN_REPAIR_SQL = f"WITH {SCANS_CTE} SELECT row_id, abs(Area) AS Area FROM scans
 
 def ratio_fill(spark: SparkSession, folder: str) -> DataFrame:
     """Missing Solidity rebuilt as Area / ConvexArea."""
-    rows = C.repair_sign(C.parse_text_numbers(scan_rows(spark, folder)))
-    return C.fill_from_formulas(rows.select("row_id", "Area", "ConvexArea", "Solidity")).select("row_id", "Solidity")
+    rows = C.repair_sign(C.parse_text_numbers(scan_rows(spark, folder, ["Area", "ConvexArea", "Solidity"])))
+    return C.fill_from_formulas(rows).select("row_id", "Solidity")
 
 
 RATIO_FILL_SQL = f"WITH {SCANS_CTE}, {REPAIRED_CTE} SELECT row_id, Solidity FROM repaired"
@@ -63,8 +63,8 @@ RATIO_FILL_SQL = f"WITH {SCANS_CTE}, {REPAIRED_CTE} SELECT row_id, Solidity FROM
 
 def formula_fill(spark: SparkSession, folder: str) -> DataFrame:
     """Missing Perimeter rebuilt from Area and roundness."""
-    rows = C.repair_sign(scan_rows(spark, folder))
-    return C.fill_from_formulas(rows.select("row_id", "Area", "roundness", "Perimeter")).select("row_id", "Perimeter")
+    rows = C.repair_sign(scan_rows(spark, folder, ["Area", "roundness", "Perimeter"]))
+    return C.fill_from_formulas(rows).select("row_id", "Perimeter")
 
 
 FORMULA_FILL_SQL = f"WITH {SCANS_CTE}, {REPAIRED_CTE} SELECT row_id, Perimeter FROM repaired"
@@ -74,12 +74,12 @@ FORMULA_FILL_SQL = f"WITH {SCANS_CTE}, {REPAIRED_CTE} SELECT row_id, Perimeter F
 
 
 def repaired_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return C.row_repairs(scan_rows(spark, folder))
+    return C.row_repairs(scan_rows(spark, folder, ["split", *FEATURES, LABEL]))
 
 
 def cleaned_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Every split repaired and filled with its own medians, all columns kept."""
-    return C.clean(scan_rows(spark, folder))
+    """Every split repaired and filled with its own medians, with all features."""
+    return C.clean(scan_rows(spark, folder, ["split", *FEATURES, LABEL]))
 
 
 def clean_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,6 +177,12 @@ def leakage_remove(spark: SparkSession, folder: str) -> DataFrame:
     return S.remove_leaks(others, train).select("row_id", "split")
 
 
+def leaked_row_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The val and test rows whose measurements occur in train."""
+    train, others = _clean_and_kept_train(spark, folder)
+    return S.leaked_rows(others, train).select("row_id")
+
+
 LEAKAGE_REMOVE_SQL = f"""WITH {PREPARED_CTE}
 SELECT row_id, split FROM others WHERE row_id NOT IN (SELECT row_id FROM leaks)"""
 
@@ -189,7 +195,7 @@ def label_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 LABEL_CONFLICTS_SQL = f"""WITH {PREPARED_CTE},
 pairs AS (
-  SELECT o.row_id, o.split, o.Class, list_sort(list(DISTINCT t.Class) FILTER (WHERE t.Class IS NOT NULL)) AS train_classes
+  SELECT o.row_id, o.split, o.Class, coalesce(list_sort(list(DISTINCT t.Class) FILTER (WHERE t.Class IS NOT NULL)), []) AS train_classes
   FROM others o JOIN train_kept t ON {TUPLE_EQ}
   WHERE o.Class IS NOT NULL
   GROUP BY o.row_id, o.split, o.Class)
@@ -213,10 +219,10 @@ def prepare_splits(spark: SparkSession, folder: str, out: str | None = None) ->
     out = out or work_folder(spark, "prepared")
     cleaned = clean_table_written(spark, folder)
     prepared = S.prepare(cleaned)
-    prepared.write.mode("overwrite").partitionBy("split").parquet(f"{out}/rows")
+    prepared.write.partitionBy("split").parquet(f"{out}/rows")
     written = spark.read.parquet(f"{out}/rows")
     report = preparation_report(cleaned, written)
-    report.write.mode("overwrite").parquet(f"{out}/report")
+    report.write.parquet(f"{out}/report")
     return written.select("row_id", "split", *FEATURES, LABEL)
 
 
@@ -253,7 +259,7 @@ SELECT split, Class, CAST(count(*) AS BIGINT) AS n FROM prepared WHERE Class IS
 
 def split_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, features and classes per split, raw and prepared."""
-    raw = C.repair_labels(scan_rows(spark, folder)).withColumn("stage", F.lit("raw"))
+    raw = C.repair_labels(scan_rows(spark, folder, ["split", LABEL])).withColumn("stage", F.lit("raw"))
     prepared = prepared_rows(spark, folder).withColumn("stage", F.lit("prepared"))
     both = raw.select("split", "stage", LABEL).unionByName(prepared.select("split", "stage", LABEL))
     return both.groupBy("split", "stage").agg(

@@ -19,12 +19,12 @@ from sortline.sources.tables import scan_rows
 
 
 def _raw_train(spark: SparkSession, folder: str) -> DataFrame:
-    return scan_rows(spark, folder).where(F.col("split") == "train")
+    return scan_rows(spark, folder, ["split", *FEATURES, LABEL]).where(F.col("split") == "train")
 
 
 def missing_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Null cells per split and raw column (text tokens are not counted)."""
-    return PR.missing_summary(scan_rows(spark, folder))
+    return PR.missing_summary(scan_rows(spark, folder, ["split", *FEATURES, LABEL]))
 
 
 MISSING_SUMMARY_SQL = f"""WITH {SCANS_CTE},
@@ -57,7 +57,7 @@ HAVING outliers > 0"""
 
 def label_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Raw train label spellings with counts and repaired form."""
-    return PR.label_variants(_raw_train(spark, folder))
+    return PR.label_variants(scan_rows(spark, folder, ["split", LABEL]).where(F.col("split") == "train"))
 
 
 LABEL_VARIANTS_SQL = f"""WITH {SCANS_CTE}
@@ -67,7 +67,7 @@ FROM scans WHERE split = 'train' AND Class IS NOT NULL GROUP BY Class"""
 
 def unit_suffix_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Raw train Compactness cells with a unit suffix, and five examples."""
-    return PR.unit_suffix_audit(_raw_train(spark, folder))
+    return PR.unit_suffix_audit(scan_rows(spark, folder, ["split", "Compactness"]).where(F.col("split") == "train"))
 
 
 UNIT_SUFFIX_AUDIT_SQL = f"""WITH {SCANS_CTE},
@@ -199,7 +199,7 @@ GROUP BY t.lot_code"""
 
 def late_arrival_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per capture day: rows and late landings over 1 hour, 1 day and 7 days."""
-    return PR.late_arrivals(scan_rows(spark, folder))
+    return PR.late_arrivals(scan_rows(spark, folder, ["captured_at", "ingested_at"]))
 
 
 LATE_ARRIVAL_AUDIT_SQL = f"""WITH {SCANS_CTE},

@@ -21,14 +21,14 @@ def decision_table(spark: SparkSession, folder: str, keep_probability: bool = Fa
     change which score is latest.
     """
     scores = read_table(spark, folder, "model_scores")
-    dec = SC.decisions(scores, scan_rows(spark, folder), keep_probability=keep_probability)
+    dec = SC.decisions(scores, scan_rows(spark, folder, ["split", "Class"]), keep_probability=keep_probability)
     return materialize(dec, "decisions")
 
 
 def scored_rows(spark: SparkSession, folder: str) -> DataFrame:
     """One decision per run, model and row with label, predictions and confidence."""
     scores = read_table(spark, folder, "model_scores")
-    return SC.decisions(scores, scan_rows(spark, folder))
+    return SC.decisions(scores, scan_rows(spark, folder, ["split", "Class"]))
 
 
 _NAMES = "[" + ", ".join(f"'{c}'" for c in CLASS_NAMES) + "]"

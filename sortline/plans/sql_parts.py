@@ -59,7 +59,7 @@ REPAIRED_CTE = f"""parsed AS (
   FROM scans),
 repaired AS (
   SELECT row_id, split, lot_code, captured_at, ingested_at, Area,
-         coalesce(Perimeter, CASE WHEN Area IS NOT NULL AND roundness > 0 THEN sqrt(4 * pi() * Area / roundness) END) AS Perimeter,
+         coalesce(Perimeter, CASE WHEN Area IS NOT NULL AND roundness > 0 AND NOT isnan(roundness) THEN sqrt(4 * pi() * Area / roundness) END) AS Perimeter,
          MajorAxisLength, MinorAxisLength, AspectRation, Eccentricity, ConvexArea, EquivDiameter, Extent,
          coalesce(Solidity, CASE WHEN Area IS NOT NULL AND ConvexArea IS NOT NULL AND ConvexArea <> 0 THEN Area / ConvexArea END) AS Solidity,
          roundness, Compactness, ShapeFactor1, ShapeFactor2, ShapeFactor3, ShapeFactor4, Class

@@ -19,6 +19,8 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        # Streams remember every event id they have seen; RocksDB keeps that off the heap.
+        .config("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -101,15 +103,13 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(app)
 
 
-def spread(df: DataFrame, key: str = "row_id") -> DataFrame:
-    """Hash-partition ``df`` on ``key`` into at least the cluster's parallelism.
+def spread(df: DataFrame, key: str = "row_id", rows: int = 2000, most: int = 4096) -> DataFrame:
+    """Lay ``df`` out by a hash of ``key``, about ``rows`` rows to a partition, each sorted.
 
-    Inputs stored as few large files (or coalesced by AQE after a small
-    shuffle) can arrive as one or two partitions; CPU-heavy steps such as model
-    training would then run on one core. Tables that already have enough
-    partitions are left alone.
+    Inputs stored as few large files can arrive as one or two partitions, and
+    CPU-heavy steps such as model training would then run on one core. The layout
+    follows from the rows alone, so models that sample by partition come out the same
+    on any cluster.
     """
-    par = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= par:
-        return df
-    return df.repartition(par, key)
+    parts = min(max(1, -(-df.count() // rows)), most)
+    return df.repartition(parts, key).sortWithinPartitions(key)

@@ -9,6 +9,7 @@ table's copy key) are dropped here, once, so operators see each event once.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -54,23 +55,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return check_schema(df, declared, name)
 
 
-def drop_copies(df: DataFrame, key: str) -> DataFrame:
-    """Keep one row per value of ``key``; the table promises copies are identical.
+def read_events(spark: SparkSession, folder: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Read a landed event table, or some of its columns, each event once.
 
-    Since copies are identical in every column, this is a hash aggregate on the
-    whole row with map-side combine, so an event delivered many times is
-    collapsed before the shuffle. (Deduplicating on the key alone would plan a
-    sort-based aggregate to pick the other columns.)
+    Redelivered copies are identical in every column, so the needed columns and the copy
+    key are selected first and then made distinct: nothing else is read or shuffled, and
+    an event delivered many times is collapsed before the shuffle.
     """
-    del key
+    df = read_table(spark, folder, name)
+    if columns is not None:
+        df = df.select(*dict.fromkeys([COPY_KEYS[name], *columns]))
     return df.distinct()
 
 
-def read_events(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a landed event table and drop its redelivered copies."""
-    return drop_copies(read_table(spark, folder, name), COPY_KEYS[name])
-
-
-def scan_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw bean scan rows, each row_id once."""
-    return read_events(spark, folder, "bean_scans")
+def scan_rows(spark: SparkSession, folder: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Raw bean scan rows, each row_id once; ``row_id`` comes with any ``columns``."""
+    return read_events(spark, folder, "bean_scans", columns)

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sortline.functions.text import repair_label
 from sortline.operators import scores as SC
+from sortline.session import materialize
 from sortline.streaming import changelog
 
 KEYS = ["run_id", "model", "row_id"]
@@ -17,15 +18,15 @@ def score_decision_stream(scores: DataFrame, rows: DataFrame, sink: str, checkpo
     """Keep the latest score per (run, model, row) as streaming state and
     upsert its decision into a change log.
 
-    ``rows`` is the static scan table (each row_id once), joined per
-    micro-batch for split and label. A key whose latest score has no
+    ``rows`` is the static scan table (each row_id once); its splits and
+    labels are written once and joined in every micro-batch. A key whose latest score has no
     probability is written as a removal (null prediction) so it leaves the
     table.
     """
     latest = scores.groupBy(*KEYS).agg(
         F.max_by(F.struct("score_id", "scored_at", "probability"), F.struct("scored_at", "score_id")).alias("_s")
     ).select(*KEYS, "_s.probability")
-    labels = rows.select("row_id", "split", SC.class_code(repair_label("Class")).alias("label"))
+    labels = materialize(rows.select("row_id", "split", SC.class_code(repair_label("Class")).alias("label")), "scan-labels")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         conf, raw = SC.top_class(F.col("probability"))

@@ -24,6 +24,7 @@ def results_stream_merge(results: DataFrame, sink: str, quarantine: str, checkpo
     bad = (
         tagged.where(F.col("reason").isNotNull())
         .select("result_id", "experiment", "run_id", "model", "reason")
+        .dropDuplicates(["result_id"])
         .writeStream.format("parquet")
         .option("path", quarantine)
         .option("checkpointLocation", f"{checkpoint}/quarantine")
