@@ -309,7 +309,7 @@ def _run_epoch(data: DataFrame, shards: int, state, epoch: int, lr: float, cfg:
 
     total = total_vector(data.mapInPandas(run, PART_SCHEMA), shards)
     bc.unpersist()
-    rows, train_loss, val_rows, val_loss = total[-4:]
+    rows, train_loss, val_rows, val_loss = total[-4:].tolist()
     return _Epoch(_unflat(total[:-4] / rows, state), train_loss / rows, val_loss / val_rows if val_rows else None)
 
 
