@@ -226,7 +226,7 @@ def fit_quality(
         .sort_values(["id", "good"])
     )
     chains = [np.stack(f) for f in rows["features"]]
-    return fit_field(chains, list(rows["sizes"]), rows["good"].to_numpy())
+    return fit_field(chains, [np.array(sizes) for sizes in rows["sizes"]], rows["good"].to_numpy())
 
 
 def score_quality(docs: DataFrame, field: LineField, text_col: str = "text") -> DataFrame:
