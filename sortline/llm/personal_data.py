@@ -107,15 +107,13 @@ def score_candidates(uses: DataFrame) -> DataFrame:
 
     ``uses`` has ``pattern``, ``value`` and, for seeds, ``kind``. A pattern needs at least
     five different values known to be of a kind. Each round scores patterns by their known
-    share of values and then values by the mean of their patterns, seeds staying certain.
+    share of values and then values by the mean of those patterns, seeds staying certain.
+    Patterns without enough known values say nothing about a value, for or against it.
     """
     edges = materialize(uses.distinct(), "pattern-uses")
     sizes = edges.groupBy("pattern").agg(F.count_distinct("value").alias("values"))
-    degree = edges.groupBy("value").agg(F.count_distinct("pattern").alias("patterns"))
     seeds = edges.where("kind IS NOT NULL").select("value", "kind", F.lit(1.0).alias("confidence")).distinct()
-    links = materialize(
-        edges.select("pattern", "value").distinct().join(sizes, "pattern").join(degree, "value"), "pattern-links"
-    )
+    links = materialize(edges.select("pattern", "value").distinct().join(sizes, "pattern"), "pattern-links")
     known = seeds
     for _ in range(ROUNDS):
         scored = (
@@ -123,13 +121,15 @@ def score_candidates(uses: DataFrame) -> DataFrame:
             .groupBy("pattern", "kind", "values")
             .agg(F.sum("confidence").alias("sum"), F.count_if(F.col("confidence") >= CONFIDENCE).alias("sure"))
             .where(F.col("sure") >= LEAST_SEEDS)
-            .select("pattern", "kind", (F.col("sum") / F.col("values")).alias("score"))
+            .groupBy("pattern")
+            .agg(*[F.sum(F.when(F.col("kind") == kind, F.col("sum") / F.col("values")).otherwise(0.0)).alias(kind) for kind in KINDS])
         )
         found = (
             links.join(scored, "pattern")
-            .groupBy("value", "kind", "patterns")
-            .agg(F.sum("score").alias("sum"))
-            .select("value", "kind", (F.col("sum") / F.col("patterns")).alias("confidence"))
+            .groupBy("value")
+            .agg(*[F.avg(kind).alias(kind) for kind in KINDS])
+            .unpivot("value", KINDS, "kind", "confidence")
+            .where("confidence > 0")
             .join(seeds.select("value"), "value", "left_anti")
         )
         known = materialize(seeds.unionByName(found), "pattern-scores")
