@@ -74,15 +74,16 @@ def scan_licenses(
 
     ``license_path`` is the file that states the licence: the file itself, or the licence
     file of the nearest directory above that has one; all three are null without either.
-    Document frequencies are counted over all files. Of equally similar notices the first
+    Document frequencies of all terms are counted over all files, so that a common word
+    beside a notice weighs little in a table of any size. Of equally similar notices the first
     by name counts. Null and empty texts have no notice of their own. Rows that repeat a
     path are one file; rows with a null path inherit nothing.
     """
     path, text = F.col(path_col), F.col(text_col)
     vocabulary = sorted({term for _, notice in notices for term in split_terms(notice)})
-    listed = F.array(*[F.lit(t) for t in vocabulary])
-    used = files.select(F.explode(F.array_append(F.array_intersect(terms(F.coalesce(text, F.lit(""))), listed), "")).alias("term"))
-    counts = {row["term"]: row["count"] for row in used.groupBy("term").count().collect()}
+    used = files.select(F.explode(F.array_append(F.array_distinct(terms(F.coalesce(text, F.lit("")))), "")).alias("term"))
+    frequencies = materialize(used.groupBy("term").agg(F.count("*").alias("files")), "term-frequencies")
+    counts = {row["term"]: row["files"] for row in frequencies.where(F.col("term").isin("", *vocabulary)).collect()}
     total = counts.get("", 0)
     rarity = {t: 1 + math.log((total + 1) / (counts.get(t, 0) + 1)) for t in vocabulary}
 
@@ -92,9 +93,9 @@ def scan_licenses(
         norm = math.sqrt(sum(w * w for w in weights.values()))
         unit = {t: w / norm for t, w in weights.items()}
         marks |= anchors(unit, threshold)
-        rows += [(t, rarity[t], number, license_, w) for t, w in unit.items()]
+        rows += [(t, number, license_, w) for t, w in unit.items()]
     spark = files.sparkSession
-    model = spark.createDataFrame(rows, "term string, rarity double, notice int, license string, weight double")
+    model = spark.createDataFrame(rows, "term string, notice int, license string, weight double")
 
     marked = r"(?iu)(?<![\p{L}\p{N}])(?:" + "|".join(re.escape(m) for m in sorted(marks)) + r")(?![\p{L}\p{N}])"
     lines = (
@@ -105,14 +106,14 @@ def scan_licenses(
         .select("path", "content", "line", F.explode(terms(F.col("text"))).alias("term"))
         .groupBy("path", "content", "line", "term")
         .agg(F.count("*").alias("n"))
-        .join(F.broadcast(model.select("term", "rarity").distinct()), "term", "left")
-        .withColumn("value", F.col("n") * F.coalesce("rarity", F.lit(1 + math.log(total + 1))))
+        .join(frequencies, "term")
+        .withColumn("value", F.col("n") * (1 + F.log(F.lit(total + 1) / (F.col("files") + 1))))
     )
     lines = materialize(lines.select("path", "content", "line", "term", "value"), "notice-lines")
     line = ["path", "content", "line"]
     norms = lines.groupBy(*line).agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"))
     products = (
-        lines.join(F.broadcast(model.select("term", "notice", "license", "weight")), "term")
+        lines.join(F.broadcast(model), "term")
         .groupBy(*line, "notice", "license")
         .agg(F.sum(F.col("value") * F.col("weight")).alias("product"))
     )
