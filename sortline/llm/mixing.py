@@ -89,7 +89,8 @@ def last_taken(sizes: DataFrame, sources: DataFrame) -> DataFrame:
     inside = sizes.join(ends, F.col("source").eqNullSafe(F.col("of")) & (F.col("slice") == F.col("end_slice")))
     passed = F.sum("size").over(Window.partitionBy("of").orderBy("order", "size").rowsBetween(Window.unboundedPreceding, 0))
     taken = F.col("before") + F.col("passed") - F.col("size") / 2 <= F.col("extra")
-    below = F.shiftleft(F.col("end_slice"), SLICE_BITS) - 1
+    # Below the lowest slice there is nothing to take: null.
+    below = F.try_subtract(F.shiftleft(F.col("end_slice"), SLICE_BITS), F.lit(1))
     return (
         inside.withColumn("passed", passed)
         .groupBy("of", "end_slice")

@@ -79,6 +79,14 @@ def test_mix_reaches_its_targets_and_repeats(spark):
     assert mixing.mix_sources(docs.where("false")).count() == 0
 
 
+def test_mix_ending_in_the_lowest_slice_of_the_order(spark):
+    """Document 224312 comes first in the seeded order; its source is taken exactly twice."""
+    rows = [(224312, "w w w", "a")] + [(i, "w " * 50, "b") for i in range(59)]
+    planned = mixing.plan_mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert [r.copies for r in planned if r[ROW].source == "a"] == [2]
+    assert abs(sum(r["size"] * r.copies for r in planned) - 1.5 * 2953) <= 50
+
+
 def test_chain_marginals_by_enumeration():
     draw = np.random.default_rng(0)
     own, links = draw.normal(size=(1, 5)), draw.normal(size=4)
