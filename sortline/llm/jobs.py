@@ -7,10 +7,12 @@ otherwise.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sortline.llm import decontaminate, exact_dedup, language, mixing, near_dedup, passages, personal_data, quality, urls
+from sortline.llm import decontaminate, exact_dedup, language, mixing, near_dedup, passages, personal_data, quality, token_counts, urls
 from sortline.llm.rows import ROW
 from sortline.sources.tables import table_path
 
@@ -120,3 +122,26 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed("base"), 256).alias("base_sha256"),
         listed(ordered).alias("spans"),
     )
+
+
+TOKEN_LIMIT = 2048
+
+
+def tokenizer_file(name: str, tokenizer_folder: str | None) -> str:
+    return os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def document_token_counts(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Bytes and tokens of each document, and whether it exceeds a context of 2,048 tokens.
+
+    The tokenizer files lie in ``tokenizer_folder``, by default the one that the
+    environment variable ``TOKENIZER_DIR`` names.
+    """
+    docs = documents(spark, folder).select("doc_id", "text")
+    counted = token_counts.count_tokens(docs, tokenizer_file("word_bpe_49k.json", tokenizer_folder))
+    return counted.select(
+        f"{ROW}.doc_id",
+        F.coalesce(F.octet_length(f"{ROW}.text"), F.lit(0)).cast("long").alias("n_bytes"),
+        "n_tokens",
+        (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"),
+    )
