@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sortline.llm import decontaminate, exact_dedup, language, mixing, near_dedup, passages, personal_data, quality, token_counts, urls
+from sortline.llm import alignment, decontaminate, exact_dedup, language, mixing, near_dedup, passages, personal_data, quality, token_counts, urls
 from sortline.llm.rows import ROW
 from sortline.sources.tables import table_path
 
@@ -145,3 +145,12 @@ def document_token_counts(spark: SparkSession, folder: str, tokenizer_folder: st
         "n_tokens",
         (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"),
     )
+
+
+def document_token_alignment(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """How a byte-level tokenizer's tokens match those of a sentencepiece model in each document."""
+    files = [tokenizer_file(name, tokenizer_folder) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligned = alignment.token_alignment(documents(spark, folder), *files)
+    return aligned.select(
+        F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )

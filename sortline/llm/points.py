@@ -26,12 +26,12 @@ def code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32), ends
 
 
-def chunks(values: Iterable[str | None]) -> Iterator[tuple[int, list[str]]]:
+def chunks(values: Iterable[str | None], most: int = CHUNK) -> Iterator[tuple[int, list[str]]]:
     """The texts, null as empty, in runs of bounded length with the number of their first."""
     texts, first, size = [], 0, 0
     for i, value in enumerate(values):
         text = value or ""
-        if texts and size + len(text) > CHUNK:
+        if texts and size + len(text) > most:
             yield first, texts
             texts, first, size = [], i, 0
         texts.append(text)

@@ -1,10 +1,12 @@
+import hashlib
 import os
 import random
+from collections import Counter
 
 import pytest
 from tokenizers import Tokenizer
 
-from sortline.llm import token_counts
+from sortline.llm import alignment, token_counts
 from sortline.llm.rows import ROW
 
 # Made-up texts for the tests: letters of many scripts, marks, blanks and special strings.
@@ -41,3 +43,39 @@ def test_counts_equal_the_tokenizers_own(spark, tokenizers_folder):
 def test_tokenizers_that_keep_blanks_are_refused(tokenizers_folder):
     with open(os.path.join(tokenizers_folder, "byte_bpe_50k.json"), encoding="utf-8") as f, pytest.raises(ValueError):
         token_counts.TokenCounter(f.read())
+
+
+def aligned_by_hand(text, a, b):
+    """Tokens, groups, links and the groups' digest of one text, comparing every pair of tokens."""
+    ids = a.tokenizer.encode(" " + text, add_special_tokens=False).ids, b.model.encode(text)
+    spans = []
+    for side, own in zip((a, b), ids):
+        if not text or b"".join(side.bytes[i] for i in own) != f" {text}".encode():
+            return 0, 0, 0, [], ""
+        ends = [sum(len(side.bytes[i]) for i in own[: k + 1]) for k in range(len(own))]
+        spans.append(list(zip(own, [0, *ends], ends)))
+    links = [(i, j) for i, s, e in spans[0] for j, t, f in spans[1] if s < f and t < e]
+    borders = sorted({e for *_, e in spans[0]} & {e for *_, e in spans[1]})
+    inside = lambda side, low, high: ",".join(str(i) for i, _, e in spans[side] if low < e <= high)
+    groups = ";".join(f"{inside(0, s, e)}|{inside(1, s, e)}" for s, e in zip([0, *borders], borders))
+    return len(ids[0]), len(ids[1]), len(borders), links, hashlib.sha256(groups.encode()).hexdigest()
+
+
+@pytest.mark.parametrize("block", [alignment.BLOCK, 50])
+def test_alignment_against_every_pair_of_tokens(spark, tokenizers_folder, monkeypatch, block):
+    monkeypatch.setattr(alignment, "BLOCK", block)
+    files = [os.path.join(tokenizers_folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    a, b = (kind(open(path, "rb").read()) for kind, path in zip((alignment.ByteTokens, alignment.PieceTokens), files))
+    texts = [odd_text(i, 12) for i in range(60)] + [" ".join(random.Random(i).choices(["the", "thereof", "x{\r\n", "", "über", "\n"], k=30)) for i in range(60)]
+    texts += [None, "", " ", "a ", "again and again", "again and again", "a▁b", "<s> <|endoftext|>"]
+    expected = [aligned_by_hand(t or "", a, b) for t in texts]
+    docs_of = Counter(pair for *_, links, _ in expected for pair in set(links))
+    most = {i: max(n for (j, _), n in docs_of.items() if i == j) for i, _ in docs_of}
+    wanted = {
+        i: (n_a, n_b, n_groups, len(links), sum(docs_of[p] == most[p[0]] for p in links), sum(docs_of[p] for p in links), digest)
+        for i, (n_a, n_b, n_groups, links, digest) in enumerate(expected)
+    }
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, id string").repartition(3)
+    got = alignment.token_alignment(docs, *files).collect()
+    assert {r.id: (r.n_a, r.n_b, r.n_groups, r.n_links, r.n_best, r.count_sum, r.groups_sha256) for r in got} == wanted
+    assert alignment.token_alignment(docs.where("false"), *files).count() == 0
