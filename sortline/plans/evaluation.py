@@ -9,7 +9,9 @@ from sortline.operators import evaluate as EV
 from sortline.operators import models as M
 from sortline.operators import network as N
 from sortline.operators import noise as NZ
+from sortline.operators.forest import Forest
 from sortline.plans.pca import projected
+from sortline.session import spread
 
 MODELS = ("SVM", "RF", "ANN")
 
@@ -33,7 +35,7 @@ def make_model(name: str, params: dict, val: DataFrame | None = None, k: int = 7
     if name == "SVM":
         return M.SVM(C=float(params["C"]), kernel=params["kernel"])
     if name == "RF":
-        return M.Forest(trees=int(params["n_estimators"]), depth=params["max_depth"])
+        return Forest(trees=int(params["n_estimators"]), depth=params["max_depth"])
     if name == "ANN":
         cfg = N.NetworkConfig(lr=float(params["lr"]), dropout=float(params["dropout_prob"]), **net_kw)
         return N.NetworkModel(cfg, k, val)
@@ -73,14 +75,14 @@ def feature_dropout(spark: SparkSession, folder: str) -> DataFrame:
 def robustness_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Raw test accuracy of the default forest at the fifteen test-noise settings."""
     _, train, _, test, _ = _rows(spark, folder)
-    model = M.Forest().fit(train)
+    model = Forest().fit(train)
     return EV.robustness_sweep(model, test)
 
 
 def train_noise_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Default forest refitted on noisy train features; clean test accuracy."""
     _, train, _, test, _ = _rows(spark, folder)
-    out = EV.train_noise_sweep(lambda: M.Forest(), train, test.where(F.col("label").isNotNull()))
+    out = EV.train_noise_sweep(lambda: Forest(), train, test.where(F.col("label").isNotNull()))
     return spark.createDataFrame(out, NOISE_ACCURACY)
 
 
@@ -105,7 +107,9 @@ def scoring_throughput(spark: SparkSession, folder: str, model: str = "RF") -> D
     """Time to score the test split with a fitted default model."""
     _, train, val, test, pre = _rows(spark, folder)
     fitted = make_model(model, DEFAULTS[model], val, len(pre.codes.labels)).fit(train)
+    test = spread(test).persist()
     ms, n = EV.scoring_time(fitted, test)
+    test.unpersist()
     return spark.createDataFrame(
         [(model, n, ms, ms / max(n, 1), n / (ms / 1000.0) if ms > 0 else None)],
         "model string, rows bigint, total_ms double, ms_per_row double, rows_per_s double",
