@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from sortline.functions.stats import exact_quantiles, to_long
 from sortline.functions.text import parse_number, repair_label
 from sortline.schema import FEATURES, FOUR_PI, LABEL, TEXT_FEATURES
+from sortline.session import materialize
 
 
 def _is_text(df: DataFrame, name: str) -> bool:
@@ -159,11 +160,13 @@ def fill_with_medians(
 def clean(df: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL, medians: DataFrame | None = None) -> DataFrame:
     """Row repairs, then fill what is left with each split's exact median.
 
+    The repaired rows are written once, since the medians take several passes over them.
     Pass ``medians`` (for example train's) to fill every row from that one set
     instead of its own split.
     """
     repaired = row_repairs(df, label)
     if medians is None:
+        repaired = materialize(repaired, "repaired-rows")
         return fill_with_medians(repaired, split_medians(repaired, features), features)
     return fill_with_medians(repaired, medians, features, by_split=False)
 

@@ -18,6 +18,7 @@ The per-row arithmetic is NumPy on Arrow batches inside the tasks.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -231,6 +232,12 @@ class NetworkConfig:
     threshold: float = 0.4
     seed: int = 0
     rows_per_shard: int = 4096
+    # Up to so many shards each have a task of their own; beyond, a task trains several in turn.
+    single_shards: int = 512
+    most_shards: int = 64
+
+    def shards_per_task(self, shards: int) -> int:
+        return min(self.most_shards, max(1, shards // self.single_shards))
 
 
 @dataclass
@@ -288,14 +295,23 @@ class _Epoch:
     val_loss_before: float | None
 
 
+def whole_shards(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of one shard after the other; only one is held at a time."""
+    held: list[pd.DataFrame] = []
+    for chunk in chunks:
+        for _, part in chunk.groupby("shard"):
+            if held and held[0]["shard"].iloc[0] != part["shard"].iloc[0]:
+                yield pd.concat(held, ignore_index=True)
+                held = []
+            held.append(part)
+    if held:
+        yield pd.concat(held, ignore_index=True)
+
+
 def _run_epoch(data: DataFrame, shards: int, state, epoch: int, lr: float, cfg: NetworkConfig, d: int, k: int) -> _Epoch:
     bc = data.sparkSession.sparkContext.broadcast(state)
 
-    def run(chunks):
-        # A partition is one shard: a few thousand rows, so it fits in the task.
-        shard = pd.concat(list(chunks), ignore_index=True)
-        if len(shard) == 0:
-            return
+    def train(shard: pd.DataFrame) -> np.ndarray:
         number = int(shard["shard"].iloc[0])
         local = {key: value.copy() for key, value in bc.value.items()}
         x, y = np.stack(shard["x"].to_numpy()), shard["y"].to_numpy().astype(int)
@@ -305,9 +321,18 @@ def _run_epoch(data: DataFrame, shards: int, state, epoch: int, lr: float, cfg:
         if rows and epoch <= cfg.epochs:
             rng = np.random.default_rng([cfg.seed, epoch, number])
             local, train_loss = train_shard(local, x[~watched], y[~watched], d, k, lr, cfg.dropout, cfg.batch_size, rng)
-        yield as_part(number, np.concatenate([_flat(local) * rows, [rows, train_loss, watched.sum(), val_loss]]))
+        return np.concatenate([_flat(local) * rows, [rows, train_loss, watched.sum(), val_loss]])
+
+    per_task = cfg.shards_per_task(shards)
+
+    def run(chunks):
+        task, merged = None, 0.0
+        for shard in whole_shards(chunks):
+            task, merged = int(shard["shard"].iloc[0]) // per_task, merged + train(shard)
+        if task is not None:
+            yield as_part(task, merged)
 
-    total = total_vector(data.mapInPandas(run, PART_SCHEMA), shards)
+    total = total_vector(data.mapInPandas(run, PART_SCHEMA), -(-shards // per_task))
     bc.unpersist()
     rows, train_loss, val_rows, val_loss = total[-4:].tolist()
     return _Epoch(_unflat(total[:-4] / rows, state), train_loss / rows, val_loss / val_rows if val_rows else None)
@@ -330,7 +355,9 @@ def train_network(train: DataFrame, val: DataFrame | None, k: int, cfg: NetworkC
     data = _shard_frame(train, features, shards, cfg.seed, False)
     if val is not None:
         data = data.unionByName(_shard_frame(val, features, shards, cfg.seed, True))
-    data = data.repartitionById(shards, F.col("shard")).sortWithinPartitions("watched", "row_id").persist()
+    per_task = cfg.shards_per_task(shards)
+    task = F.floor(F.col("shard") / per_task).cast("int")
+    data = data.repartitionById(-(-shards // per_task), task).sortWithinPartitions("shard", "watched", "row_id").persist()
 
     state, lr = initial_state(d, k, cfg.seed), cfg.lr
     best, best_state, best_epoch = math.inf, state, 0

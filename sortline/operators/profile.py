@@ -8,8 +8,10 @@ per split or class and feature) have a row per group, not per row.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from sortline.functions.randomness import uniform
 from sortline.functions.stats import exact_quantiles, to_long
 from sortline.functions.text import is_plain_number, repair_label, strip_white_space
 from sortline.schema import FEATURES, LABEL, NUMERIC_FEATURES
+from sortline.session import materialize
 
 KDE_FEATURES = ["Area", "Perimeter", "roundness", "Solidity"]
 BOX_FEATURES = ["Area", "roundness", "Solidity", "AspectRation"]
@@ -139,20 +142,41 @@ def _grid_x(points: int) -> F.Column:
 _INV_SQRT_2PI = 1.0 / math.sqrt(2.0 * math.pi)
 
 
-def kde_by_split(df: DataFrame, features: Sequence[str] = KDE_FEATURES, points: int = 200, split: str = "split") -> DataFrame:
-    """Exact Gaussian density on a grid per split and feature.
+# Values whose distances to all grid points are held at once.
+KDE_VALUES = 2048
+
+
+def kernel_sums(df: DataFrame, stats: DataFrame, features: Sequence[str], points: int, split: str) -> DataFrame:
+    """For each split, feature and grid point, the summed kernel of all values.
 
-    Cost is rows times grid points: each value is expanded against the grid and
-    the kernel sums are combined map-side before the shuffle.
+    Each task keeps one running total for each curve and returns these alone, so the rows
+    that are shuffled follow from the number of tasks, not of values.
     """
+    curves = {(r[split], r["feature"]): (r["lo"] - 3 * r["h"], r["hi"] + 3 * r["h"], r["h"]) for r in stats.collect() if r["h"]}
+
+    def add_up(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals = {curve: np.zeros(points) for curve in curves}
+        for chunk in chunks:
+            for name, rows in chunk.groupby(split, dropna=False):
+                for feature in features:
+                    if (curve := (None if pd.isna(name) else name, feature)) in curves:
+                        low, high, h = curves[curve]
+                        grid, values = np.linspace(low, high, points)[:, None], rows[feature].dropna().to_numpy()
+                        for i in range(0, len(values), KDE_VALUES):
+                            totals[curve] += np.exp(-0.5 * np.square((grid - values[i : i + KDE_VALUES]) / h)).sum(axis=1)
+        yield pd.DataFrame([(*curve, total) for curve, total in totals.items()], columns=[split, "feature", "sums"])
+
+    numbers = df.select(split, *[F.col(f).cast("double").alias(f) for f in features])
+    parts = numbers.mapInPandas(add_up, f"{split} string, feature string, sums array<double>")
+    return parts.select(split, "feature", F.posexplode("sums").alias("point", "_k")).groupBy(split, "feature", "point").agg(F.sum("_k").alias("_k"))
+
+
+def kde_by_split(df: DataFrame, features: Sequence[str] = KDE_FEATURES, points: int = 200, split: str = "split") -> DataFrame:
+    """Exact Gaussian density on a grid per split and feature; none for a constant feature."""
     keys = [split, "feature"]
-    long = to_long(df, [split], features).where(F.col("value").isNotNull())
-    stats = _group_moments(long, keys)
-    expanded = long.join(F.broadcast(stats), keys).withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
-    z = (_grid_x(points) - F.col("value")) / F.col("h")
-    sums = expanded.groupBy(*keys, "point").agg(F.sum(F.exp(-0.5 * z * z)).alias("_k"))
+    stats = materialize(_group_moments(to_long(df, [split], features).where(F.col("value").isNotNull()), keys), "moments")
     return (
-        sums.join(F.broadcast(stats), keys)
+        kernel_sums(df, stats, features, points, split).join(F.broadcast(stats), keys)
         .select(
             split,
             "feature",

@@ -74,7 +74,8 @@ FORMULA_FILL_SQL = f"WITH {SCANS_CTE}, {REPAIRED_CTE} SELECT row_id, Perimeter F
 
 
 def repaired_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return C.row_repairs(scan_rows(spark, folder, ["split", *FEATURES, LABEL]))
+    """Row-wise repaired measurements, written once for the passes that medians take."""
+    return materialize(C.row_repairs(scan_rows(spark, folder, ["split", *FEATURES])), "repaired-rows")
 
 
 def cleaned_rows(spark: SparkSession, folder: str) -> DataFrame:
