@@ -6,6 +6,7 @@ four small tables. Later sessions load the folder and score batches without refi
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -88,14 +89,17 @@ class ScoringState:
             N.Network(network["inputs"], network["classes"], np.array(network["weights"]), np.array(network["running"]), threshold=network["threshold"]),
         )
 
-    def score(self, batch: DataFrame) -> DataFrame:
-        """Probabilities, confidence and prediction of raw scan rows; their labels are not used."""
+    def score(self, batch: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """Probabilities, confidence and prediction of raw scan rows, with the columns to ``keep``.
+
+        Their labels are not used.
+        """
         repaired = C.row_repairs(batch.drop("Class"))
         filled = repaired.withColumns({f: F.coalesce(F.col(f), F.lit(m).cast("double")) for f, m in self.medians.items()})
         ready = self.clip.transform(filled).withColumn("features", self.scaler.array())
         scored = self.network.scores(self.pca.transform(ready))
         prediction = F.when(F.col("confidence") < self.network.threshold, F.lit(-1)).otherwise(F.col("raw_prediction"))
-        return scored.select("row_id", "probability", "confidence", prediction.cast("int").alias("prediction"))
+        return scored.select("row_id", *keep, "probability", "confidence", prediction.cast("int").alias("prediction"))
 
 
 def fit_state(spark: SparkSession, folder: str) -> ScoringState:
