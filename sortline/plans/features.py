@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sortline.operators import features as FT
+from sortline.operators.preparation import FeaturePreparation
 from sortline.plans.prep import prepared_rows
 from sortline.plans.sql_parts import PREPARED_CTE
 from sortline.schema import FEATURES
-from sortline.session import materialize
+from sortline.session import materialize, work_folder
 
 
 def standard_scale(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,9 +60,15 @@ def model_ready(spark: SparkSession, folder: str) -> tuple[DataFrame, FT.Preproc
     return materialize(ready, "model-ready"), pre
 
 
-def fit_preprocess(spark: SparkSession, folder: str) -> DataFrame:
-    """Model-ready features and label codes for every prepared row."""
-    return model_ready(spark, folder)[0]
+def fit_preprocess(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Model-ready features and label codes for every prepared row.
+
+    The fitted state is saved in ``store`` as a pipeline model, and applied as read back.
+    """
+    store = store or work_folder(spark, "preparation")
+    prepared = prepared_rows(spark, folder)
+    Pipeline(stages=[FeaturePreparation()]).fit(prepared).save(store)
+    return PipelineModel.load(store).transform(prepared).select("row_id", "split", "features", "label")
 
 
 _CLIP_BOUNDS = ", ".join(
