@@ -16,18 +16,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sortline.llm.points import chunks, code_points, table
 from sortline.llm.rows import ROW, pack
-from sortline.session import ship_package
+from sortline.session import materialize, ship_package
 
 FEATURES = 12
 BINS = 8
-# Labelled documents used for fitting, and lines in a row taken from each at most.
+# Bounds of the sample for fitting. Its documents are whole: once they have so many lines,
+# no further one is added.
 SAMPLE_DOCUMENTS = 10_000
-SAMPLE_LINES = 100
+SAMPLE_LINES = 250_000
 
 
 def line_features(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -74,23 +75,49 @@ def pair_terms(before: np.ndarray, after: np.ndarray, links: np.ndarray) -> np.n
     return terms / terms.sum(axis=0)
 
 
-def chain_odds(own: np.ndarray, lengths: np.ndarray, links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Forward and backward log-odds of "good" for padded chains, one row for each.
+def side_by_side(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Orders the lines of several chains: all first lines, then all second ones, and so on.
+
+    Returns the order and how many chains have a first, a second, ... line. Longer chains
+    come first, so the chains that go on are the first of each run, without any padding.
+    """
+    rank = np.empty(len(lengths), np.int64)
+    rank[np.argsort(-lengths, kind="stable")] = np.arange(len(lengths))
+    place = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    return np.lexsort((np.repeat(rank, lengths), place)), np.bincount(place)
+
+
+def neighbours(live: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all pairs of lines that follow each other, for lines side by side."""
+    after = np.arange(live[0], live.sum())
+    return after - np.repeat(live[:-1], live[1:]), after
+
+
+def chain_odds(own: np.ndarray, live: np.ndarray, links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Forward and backward log-odds of "good" for the lines of chains side by side.
 
     ``links`` are the scores of the label pairs bad-bad, bad-good, good-bad and
     good-good. The marginal log-odds of a line are the sum of both results.
     """
     forward, backward = own.copy(), np.zeros_like(own)
-    for t in range(1, own.shape[1]):
-        x = forward[:, t - 1]
-        forward[:, t] += np.logaddexp(links[1], x + links[3]) - np.logaddexp(links[0], x + links[2])
-    for t in range(own.shape[1] - 2, -1, -1):
-        x = own[:, t + 1] + backward[:, t + 1]
-        step = np.logaddexp(links[2], x + links[3]) - np.logaddexp(links[0], x + links[1])
-        backward[:, t] = np.where(t + 1 < lengths, step, 0.0)
+    starts = np.cumsum(live) - live
+    for before, at, n in zip(starts[:-1], starts[1:], live[1:]):
+        x = forward[before : before + n]
+        forward[at : at + n] += np.logaddexp(links[1], x + links[3]) - np.logaddexp(links[0], x + links[2])
+    for before, at, n in zip(starts[-2::-1], starts[:0:-1], live[:0:-1]):
+        x = own[at : at + n] + backward[at : at + n]
+        backward[before : before + n] = np.logaddexp(links[2], x + links[3]) - np.logaddexp(links[0], x + links[1])
     return forward, backward
 
 
+def line_scores(weights: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The sum of each line's weights."""
+    total = np.zeros(len(places))
+    for column in places.T:
+        total += weights[column]
+    return total
+
+
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -50, 50)))
 
@@ -115,11 +142,12 @@ class LineField:
     def good_lines(self, chains: list[np.ndarray]) -> list[np.ndarray]:
         """Each line's marginal probability of being good."""
         lengths = np.array([len(c) for c in chains])
-        own = np.zeros((len(chains), lengths.max()))
-        for i, chain in enumerate(chains):
-            own[i, : len(chain)] = self.weights[self.places(chain)].sum(axis=1)
-        forward, backward = chain_odds(own, lengths, self.links)
-        return [sigmoid(forward[i, :n] + backward[i, :n]) for i, n in enumerate(lengths)]
+        order, live = side_by_side(lengths)
+        own = np.concatenate([line_scores(self.weights, self.places(chain)) for chain in chains])
+        forward, backward = chain_odds(own[order], live, self.links)
+        good = np.empty(len(order))
+        good[order] = sigmoid(forward + backward)
+        return np.split(good, np.cumsum(lengths)[:-1])
 
     def scores(self, texts: list[str]) -> np.ndarray:
         """The quality of each text, from 0 to 1."""
@@ -152,38 +180,35 @@ def fit_field(chains: list[np.ndarray], sizes: list[np.ndarray], good: np.ndarra
     edges = np.quantile(np.concatenate(chains), quantiles, axis=0).T
     field = LineField(edges, np.zeros(3 * FEATURES * (BINS + 1)), np.zeros(4), np.array([0.0, 1.0]))
     lengths = np.array([len(c) for c in chains])
-    inside = np.arange(lengths.max()) < lengths[:, None]
-    places = np.concatenate([field.places(c) for c in chains])
-    labels = np.repeat(good, lengths).astype(float)
+    order, live = side_by_side(lengths)
+    document = np.repeat(np.arange(len(chains)), lengths)[order]
+    places = np.concatenate([field.places(c) for c in chains])[order]
+    labels = good[document].astype(float)
     # Both labels count alike, however rare bad documents are.
-    balance = np.where(good == 1, 0.5 / max(good.mean(), 1e-9), 0.5 / max(1 - good.mean(), 1e-9))
+    balance = np.where(good == 1, 0.5 / max(good.mean(), 1e-9), 0.5 / max(1 - good.mean(), 1e-9))[document]
+    before, after = neighbours(live)
     n = len(labels)
 
     def gradient(parameters: np.ndarray, chained: bool) -> np.ndarray:
         weights, links = parameters[:-4], parameters[-4:] * chained
-        own = np.zeros(inside.shape)
-        own[inside] = weights[places].sum(axis=1)
-        forward, backward = chain_odds(own, lengths, links)
-        wanted = np.zeros(inside.shape)
-        wanted[inside] = labels
-        off = ((wanted - sigmoid(forward + backward)) * balance[:, None])[inside]
+        own = line_scores(weights, places)
+        forward, backward = chain_odds(own, live, links) if chained else (own, 0.0)
+        off = (labels - sigmoid(forward + backward)) * balance
         by_weight = np.bincount(places.ravel(), np.repeat(off, places.shape[1]), len(weights))
         by_link = np.zeros(4)
-        if chained and inside.shape[1] > 1:
-            pairs = pair_terms(forward[:, :-1], (own + backward)[:, 1:], links)
-            kind = (2 * wanted[:, :-1] + wanted[:, 1:]).astype(int)
-            both = inside[:, 1:] * balance[:, None]
-            by_link = np.array([((kind == k) * both).sum() - (pairs[k] * both).sum() for k in range(4)])
+        if chained:
+            pairs = pair_terms(forward[before], (own + backward)[after], links)
+            kind = (2 * labels[before] + labels[after]).astype(int)
+            by_link = np.bincount(kind, balance[after], 4) - pairs @ balance[after]
         return np.concatenate([by_weight, by_link]) / n - 1e-4 * parameters
 
     start = np.zeros(len(field.weights) + 4)
     alone = ascend(start, lambda p: gradient(p, False), 100, 0.1)
-    looks_good = sigmoid(alone[:-4][places].sum(axis=1)) > 0.5
-    bad_document = np.repeat(good == 0, lengths)
-    relabelled = np.where(bad_document & looks_good, 1.0, labels)
+    looks_good = line_scores(alone[:-4], places) > 0
+    relabelled = np.where((good[document] == 0) & looks_good, 1.0, labels)
     # A bad document without any bad-looking line keeps its label on all lines.
-    bad_lines = np.add.reduceat(1 - relabelled, np.concatenate([[0], np.cumsum(lengths)[:-1]]))
-    labels = np.where(np.repeat(bad_lines == 0, lengths), labels, relabelled)
+    bad_lines = np.bincount(document, 1 - relabelled)
+    labels = np.where(bad_lines[document] == 0, labels, relabelled)
     fitted = ascend(alone, lambda p: gradient(p, True), 100, 0.05)
     field.weights, field.links = fitted[:-4], fitted[-4:]
 
@@ -197,6 +222,7 @@ def fit_quality(
     docs: DataFrame,
     labels: DataFrame,
     sample: int = SAMPLE_DOCUMENTS,
+    sample_lines: int = SAMPLE_LINES,
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "quality",
@@ -204,29 +230,39 @@ def fit_quality(
     """Fits the field to a repeatable sample of the labelled documents.
 
     ``labels`` has ``doc_id`` and a label of 0 or 1; null labels are left out. At most
-    ``sample`` documents are used, and of each the first 100 lines; their measures, not
-    their texts, reach the driver.
+    ``sample`` whole documents are used, and none is added once they have ``sample_lines``
+    lines. Their measures, not their texts, reach the driver.
     """
     ship_package(docs.sparkSession)
 
-    @F.pandas_udf("features array<array<float>>, sizes array<long>")
+    @F.pandas_udf("features binary, sizes binary")
     def measure(texts: pd.Series) -> pd.DataFrame:
-        measured = [line_features(t or "") for t in texts]
-        rows = [(list(f[:SAMPLE_LINES]), s[:SAMPLE_LINES]) for f, s in measured]
+        rows = [(f.tobytes(), s.tobytes()) for f, s in map(line_features, texts)]
         return pd.DataFrame(rows, columns=["features", "sizes"])
 
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("good"))
     chosen = known.dropna().distinct().orderBy(F.xxhash64("id"), "id", "good").limit(sample)
-    rows = (
-        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    # The running sum sees one small row for each document of the sample.
+    earlier = Window.orderBy(F.xxhash64("id"), "id", "good").rowsBetween(Window.unboundedPreceding, -1)
+    chosen = (
+        texts.select("id", (F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1).alias("lines"))
         .join(F.broadcast(chosen), "id")
+        .groupBy("id", "good")
+        .agg(F.sum("lines").alias("lines"))
+        .withColumn("earlier", F.coalesce(F.sum("lines").over(earlier), F.lit(0)))
+        .where(F.col("earlier") < sample_lines)
+        .select("id", "good")
+    )
+    rows = (
+        texts.join(F.broadcast(materialize(chosen, "quality-sample")), "id")
         .select("id", "good", measure("text").alias("lines"))
         .select("id", "good", "lines.*")
         .toPandas()
-        .sort_values(["id", "good"])
+        .sort_values(["id", "good", "features"])
     )
-    chains = [np.stack(f) for f in rows["features"]]
-    return fit_field(chains, [np.array(sizes) for sizes in rows["sizes"]], rows["good"].to_numpy())
+    chains = [np.frombuffer(f, np.float32).reshape(-1, FEATURES) for f in rows["features"]]
+    return fit_field(chains, [np.frombuffer(sizes, np.int64) for sizes in rows["sizes"]], rows["good"].to_numpy())
 
 
 def score_quality(docs: DataFrame, field: LineField, text_col: str = "text") -> DataFrame:

@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 import numpy as np
 
@@ -89,15 +90,29 @@ def test_mix_ending_in_the_lowest_slice_of_the_order(spark):
 
 def test_chain_marginals_by_enumeration():
     draw = np.random.default_rng(0)
-    own, links = draw.normal(size=(1, 5)), draw.normal(size=4)
-    total, good = 0.0, np.zeros(5)
-    for state in range(32):
-        labels = [state >> t & 1 for t in range(5)]
-        weight = np.exp(sum(own[0, t] for t in range(5) if labels[t]) + sum(links[2 * a + b] for a, b in zip(labels, labels[1:])))
-        total += weight
-        good += weight * np.array(labels)
-    forward, backward = quality.chain_odds(own, np.array([5]), links)
-    assert np.allclose(quality.sigmoid(forward + backward)[0], good / total)
+    lengths, links = np.array([2, 5, 1, 5]), draw.normal(size=4)
+    own = [draw.normal(size=n) for n in lengths]
+    expected = []
+    for scores in own:
+        n, total, good = len(scores), 0.0, 0.0
+        for state in range(1 << n):
+            labels = np.array([state >> t & 1 for t in range(n)])
+            weight = np.exp(scores @ labels + sum(links[2 * a + b] for a, b in zip(labels, labels[1:])))
+            total, good = total + weight, good + weight * labels
+        expected.append(good / total)
+    order, live = quality.side_by_side(lengths)
+    forward, backward = quality.chain_odds(np.concatenate(own)[order], live, links)
+    assert np.allclose(quality.sigmoid(forward + backward), np.concatenate(expected)[order])
+
+
+def test_one_very_long_text_among_short_ones_takes_little_memory():
+    field = quality.LineField(np.zeros((12, 7)), np.ones(3 * 12 * 9), np.ones(4), np.array([0.0, 1.0]))
+    texts = ["a b\n" * 60_000] + ["short"] * 10_000
+    tracemalloc.start()
+    scores = field.scores(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(scores) == 10_001 and peak < 500e6
 
 
 def test_quality_of_held_out_documents(spark):
@@ -113,5 +128,7 @@ def test_quality_of_held_out_documents(spark):
     held_out = range(200, 300)
     assert np.mean([(got[i] >= 0.5) == (i % 3 != 0) for i in held_out]) > 0.95
     assert len(got) == 302 and all(0 <= s <= 1 for s in got.values()) and got[900] == got[901]
+    few = quality.fit_quality(docs, labels, sample_lines=150)
+    assert len({r.score for r in quality.score_quality(docs, few).collect()}) > 1
     unlabelled = quality.fit_quality(docs, labels.where("false"))
     assert {r.score for r in quality.score_quality(docs, unlabelled).collect()} == {0.5}
