@@ -7,12 +7,15 @@ window and each item gets a 64-bit SimHash, a multi-index over its eight blocks
 all fingerprints within a Hamming distance of 23, and the weighted Jaccard similarity of
 the shingles decides.
 
+An item of fewer than five words is one shingle of its own length.
 A shingle weighs as many characters as its words have. Windows of similarity 0.8 differ
 from the item in 10 bits on average, and in more than 23 hardly ever.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,27 +40,38 @@ def words(text: Column) -> Column:
     return F.coalesce(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), F.lit(0)), F.array().cast("array<string>"))
 
 
-def over_shingles(tokens: Column, use) -> Column:
-    """``use(get)`` at each place where five tokens start; ``get(k)`` is the k-th of them."""
-    starts = lambda t: F.when(F.size(t) >= SIZE, F.sequence(F.lit(0), F.size(t) - SIZE)).otherwise(F.array().cast("array<int>"))
+def over_shingles(tokens: Column, use, size: int = SIZE) -> Column:
+    """``use(get)`` at each place where ``size`` tokens start; ``get(k)`` is the k-th of them."""
+    starts = lambda t: F.when(F.size(t) >= size, F.sequence(F.lit(0), F.size(t) - size)).otherwise(F.array().cast("array<int>"))
     return let(tokens, lambda t: F.transform(starts(t), lambda i: use(lambda k: F.get(t, i + k))))
 
 
-def shingle_hashes(tokens: Column) -> Column:
-    """The hash of every five words in a row."""
+def shingle_hashes(tokens: Column, size: int = SIZE) -> Column:
+    """The hash of every ``size`` words in a row."""
     hashed = F.transform(tokens, lambda w: F.xxhash64(w))
-    return over_shingles(hashed, lambda get: F.xxhash64(*[get(k) for k in range(SIZE)]))
+    return over_shingles(hashed, lambda get: F.xxhash64(*[get(k) for k in range(size)]), size)
 
 
 def shingle_set(tokens: Column) -> Column:
-    """The distinct shingles as structs of ``hash`` and ``weight``."""
+    """The distinct shingles as structs of ``hash`` and ``weight``; one for fewer than five words."""
     measured = F.transform(tokens, lambda w: F.struct(F.xxhash64(w).alias("h"), F.length(w).cast("long").alias("n")))
 
-    def shingle(get):
-        hashed = F.xxhash64(*[get(k)["h"] for k in range(SIZE)])
-        return F.struct(hashed.alias("hash"), sum((get(k)["n"] for k in range(1, SIZE)), get(0)["n"]).alias("weight"))
+    def of(size: int) -> Column:
+        def shingle(get):
+            hashed = F.xxhash64(*[get(k)["h"] for k in range(size)])
+            return F.struct(hashed.alias("hash"), sum((get(k)["n"] for k in range(1, size)), get(0)["n"]).alias("weight"))
+
+        return F.array_distinct(over_shingles(measured, shingle, size))
+
+    return by_length(tokens, of)
+
 
-    return F.array_distinct(over_shingles(measured, shingle))
+def by_length(tokens: Column, of) -> Column:
+    """``of(size)`` with the size of the tokens' shingles: their number, five at most."""
+    chosen = F.when(F.size(tokens) >= SIZE, of(SIZE))
+    for size in range(1, SIZE):
+        chosen = chosen.when(F.size(tokens) == size, of(size))
+    return chosen
 
 
 def weight(shingles: Column) -> Column:
@@ -76,20 +90,25 @@ def find_items(
     """The benchmark items that each document contains, one row for each pair.
 
     Returns ``doc_id``, ``item_id`` and the closest stretch: ``similarity``, its first
-    word ``start`` and number of ``words``. Items of fewer than five words have no
-    shingle and are not searched; neither are null texts. Rows that share an id count
-    as one document, and items that repeat an id and text as one item.
+    word ``start`` and number of ``words``. Items of one to four words are found where
+    they stand word for word. Items and texts that are null or without words are not
+    searched. Rows that share an id count as one document, and items that repeat an id
+    and text as one item.
     """
     wanted = items.select(F.col(item_id_col).alias("item_id"), words(F.col(item_text_col)).alias("tokens")).distinct()
-    wanted = materialize(wanted.where(F.size("tokens") >= SIZE), "benchmark-items")
+    wanted = materialize(wanted.where(F.size("tokens") > 0), "benchmark-items")
     places = materialize(
-        wanted.select(F.size("tokens").alias("words"), F.posexplode(shingle_hashes(F.col("tokens"))).alias("at", "hash"))
-        .distinct(),
+        wanted.select(
+            F.size("tokens").alias("words"),
+            F.posexplode(by_length(F.col("tokens"), lambda size: shingle_hashes(F.col("tokens"), size))).alias("at", "hash"),
+        ).distinct(),
         "benchmark-shingles",
     )
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    sizes = [row["size"] for row in places.select(F.least("words", F.lit(SIZE)).alias("size")).distinct().collect()]
+    hashes = [texts.select("doc_id", F.posexplode(shingle_hashes(words(F.col("text")), size)).alias("place", "hash")) for size in sizes or [SIZE]]
     windows = (
-        texts.select("doc_id", F.posexplode(shingle_hashes(words(F.col("text")))).alias("place", "hash"))
+        reduce(DataFrame.unionAll, hashes)
         .join(places, "hash")
         .select("doc_id", F.greatest(F.col("place") - F.col("at"), F.lit(0)).alias("start"), "words")
         .groupBy("doc_id")
@@ -105,7 +124,7 @@ def find_items(
         .select("doc_id", "window.start", F.size("window.tokens").alias("words"), shingle_set(F.col("window.tokens")).alias("shingles"))
     )
     laid = materialize(laid.withColumn("fingerprint", F.expr(FINGERPRINT)), "window-fingerprints")
-    known = wanted.select("item_id", shingle_set(F.col("tokens")).alias("shingles"))
+    known = wanted.select("item_id", F.xxhash64("tokens").alias("content"), shingle_set(F.col("tokens")).alias("shingles"))
     known = materialize(known.withColumn("fingerprint", F.expr(FINGERPRINT)), "item-fingerprints")
 
     blocks = F.transform(F.sequence(F.lit(0), F.lit(BLOCKS - 1)), lambda b: F.struct(
@@ -113,13 +132,14 @@ def find_items(
     ))
     changes = F.explode(F.array(*[F.lit(c) for c in BLOCK_CHANGES])).alias("change")
     nearby = (
-        known.select("item_id", "shingles", "fingerprint", F.inline(blocks))
+        known.select("item_id", "content", "fingerprint", F.inline(blocks))
         .select("*", changes)
-        .select("item_id", F.col("shingles").alias("item_shingles"), F.col("fingerprint").alias("item_fingerprint"),
+        .select("item_id", "content", F.col("fingerprint").alias("item_fingerprint"),
                 "block", F.col("value").bitwiseXOR(F.col("change")).alias("value"))
     )
+    contents = known.select("content", F.col("shingles").alias("item_shingles")).dropDuplicates(["content"])
     apart = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
-    pairs = laid.select("*", F.inline(blocks)).join(nearby, ["block", "value"]).where(apart <= RADIUS)
+    pairs = laid.select("*", F.inline(blocks)).join(nearby, ["block", "value"]).where(apart <= RADIUS).join(contents, "content")
     shared = weight(F.array_intersect("shingles", "item_shingles"))
     joint = weight(F.col("shingles")) + weight(F.col("item_shingles")) - shared
     return (
