@@ -26,8 +26,17 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 KINDS = list(PATTERNS)
-# Anything else that may identify someone: a token with at least five digits.
-OTHER = r"(?<![\w.@+-])(?=(?:[^\s0-9]*+[0-9]){5})\w[\w.@+-]*+(?<![.+-])"
+AT = r"(?: at | ?[\[({] ?at ?[\])}] ?)"
+DOT = r"(?: dot | ?[\[({] ?dot ?[\])}] ?|\.)"
+# Anything else that may identify someone, if its surroundings say so.
+OTHER = "(?i)" + "|".join([
+    # Addresses without a full domain, or spelled out: jane@localhost, jane at example dot org.
+    rf"(?<![\w.%+-])[\w.%+-]++(?:@[\w-]++|{AT}[\w-]++(?:{DOT}[\w-]++)++)",
+    # Groups of digits, five or more in all: 555 123 4567, (0301) 23-45.
+    r"(?<![\w.@+-])[(+]?[0-9](?:[\x20()./-]{0,2}+[0-9]){4,}+(?![\w@])",
+    # Tokens with five digits: AB-12345.
+    r"(?<![\w.@+-])(?=(?:[^\s0-9]*+[0-9]){5})\w[\w.@+-]*+(?<![.+-])",
+])
 
 ROUNDS = 3
 LEAST_SEEDS = 5
