@@ -4,8 +4,8 @@ Items that share a bucket may be similar. Comparing every pair of a large bucket
 would take the square of its size, so each bucket first compares its members with one
 leader, in a few rounds with other leaders. Members found similar are connected through
 them, and only pairs of one bucket that are still in different groups need a comparison
-of their own. Where many such members are left, they resemble each other but not enough;
-they are dealt anew into buckets that only more similar items share.
+of their own. Where many such members are left, most resemble each other but not enough;
+they are dealt anew into buckets of which all similar items share one, but few others do.
 """
 
 from __future__ import annotations
@@ -30,12 +30,12 @@ def similar_groups(
 
     ``members`` has one row for each ``id`` and ``bucket`` it falls into. ``similar``
     takes distinct pairs (``a`` < ``b``) and returns those that are similar. ``finer``
-    takes distinct items with their columns and adds each ``bucket`` of a finer kind that
-    they fall into, such that similar items are almost sure to share one. Every two items that share a
-    bucket are compared or already connected, unless it is crowded and they share no finer
-    one. The first leader of a bucket is the member with most company
-    over all its buckets, as the original of many altered copies has; later ones are
-    drawn by hash.
+    takes distinct items with their ``component`` and adds each ``bucket`` of a finer kind
+    that they fall into; any two similar items must share one in which the ``room`` of each
+    is at least the ``need`` of both together. So every two similar items that share a
+    bucket end up connected, however large it is. The first leader of a bucket is the
+    member with most company over all its buckets, as the original of many altered copies
+    has; later ones are drawn by hash.
     """
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     shared = materialize(members.join(sizes, "bucket"), "bucket-members")
@@ -88,12 +88,13 @@ def less_crowded(placed: DataFrame, finer: Callable[[DataFrame], DataFrame]) ->
     """Members of the buckets that are not crowded, and those of the others in finer buckets."""
     crowded = materialize(placed.groupBy("bucket").count().where(F.col("count") > CROWD).select("bucket"), "crowded-buckets")
     moved = placed.join(crowded, "bucket").select("id", "component").distinct()
-    dealt = finer(moved).select("bucket", "id", "component")
-    return placed.join(crowded, "bucket", "left_anti").select("bucket", "id", "component").unionByName(dealt)
+    dealt = finer(moved).select("bucket", "id", "component", "room", "need")
+    others = placed.join(crowded, "bucket", "left_anti").select("bucket", "id", "component")
+    return others.withColumns({"room": F.lit(0.0), "need": F.lit(0.0)}).unionByName(dealt)
 
 
 def remaining_pairs(placed: DataFrame) -> DataFrame:
-    """All pairs of members of one bucket in different groups.
+    """All pairs of members of one bucket in different groups that have room for what both need.
 
     The largest group of a bucket is not paired with itself: only the members of other
     groups meet everyone.
@@ -101,8 +102,10 @@ def remaining_pairs(placed: DataFrame) -> DataFrame:
     parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("size"))
     largest = parts.groupBy("bucket").agg(F.max(F.struct("size", "component")).alias("most"))
     apart = placed.join(largest, "bucket").where("component != most.component")
-    apart = apart.select("bucket", F.col("id").alias("other"), F.col("component").alias("other_component"), "most.component")
-    apart = apart.withColumnRenamed("component", "largest")
+    apart = apart.select(
+        "bucket", F.col("most.component").alias("largest"), *[F.col(c).alias(f"other_{c}") for c in ("id", "component", "room", "need")]
+    )
     # Two members outside the largest group would meet twice.
-    met = placed.join(apart, "bucket").where("component != other_component AND (component = largest OR id < other)")
-    return met.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+    met = placed.join(apart, "bucket").where("component != other_component AND (component = largest OR id < other_id)")
+    met = met.where("least(room, other_room) >= need + other_need")
+    return met.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()

@@ -18,23 +18,20 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
 
 from sortline.llm.buckets import similar_groups
 from sortline.llm.points import chunks, column_texts
 from sortline.llm.rows import pack, unpack
-from sortline.llm.shingles import jaccard, mixed, weighted_shingles, word_hashes, word_rarity
+from sortline.llm.shingles import CELL_BITS, cells, jaccard, mixed, weighted_shingles, word_hashes, word_rarity
+from sortline.operators.merging import PART_SCHEMA, as_part, total_vector
 from sortline.session import materialize, ship_package
 
 DRAWS = 100
 BANDS = 60
 ROWS = 8
-# Members of crowded buckets are dealt anew by longer bands: two texts of similarity 0.8 share
-# one with probability 0.77, two of 0.85 with 0.97, two of 0.65 with 0.05.
-FINE_BANDS = 300
-FINE_ROWS = 20
 # Random variates are drawn once into a table of 2^13 rows; a shingle's hash picks its row
 # anew for each draw. For drawing, weights are rounded to eighths of their logarithm.
 DRAW_BITS = 13
@@ -78,24 +75,71 @@ def draws(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return drawn
 
 
-@lru_cache(maxsize=2)
-def band_draws(bands: int, rows: int) -> np.ndarray:
+@lru_cache(maxsize=1)
+def band_draws() -> np.ndarray:
     """Which draws make up each band."""
     random = np.random.default_rng(6)
-    return np.stack([random.permutation(DRAWS)[:rows] for _ in range(bands)])
+    return np.stack([random.permutation(DRAWS)[:ROWS] for _ in range(BANDS)])
 
 
-def band_keys(drawn: np.ndarray, bands: int = BANDS, rows: int = ROWS) -> np.ndarray:
+def band_keys(drawn: np.ndarray) -> np.ndarray:
     """One key for each band of draws."""
-    joined = drawn[band_draws(bands, rows)] * np.arange(1, 2 * rows, 2, dtype=np.uint64)
-    return mixed(mixed(joined.sum(axis=1, dtype=np.uint64)) + np.arange(bands, dtype=np.uint64)).view(np.int64)
+    joined = drawn[band_draws()] * np.arange(1, 2 * ROWS, 2, dtype=np.uint64)
+    return mixed(mixed(joined.sum(axis=1, dtype=np.uint64)) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+
+
+def rarest_share(
+    shingles: np.ndarray, weights: np.ndarray, counts: np.ndarray, threshold: float
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """The text's rarest shingles that together weigh more than 1 - ``threshold`` of it, without those of no other text.
+
+    Two texts with at least the threshold's similarity have one of these in common: what they
+    share weighs at least the threshold's part of each, so it cannot lie in the rest alone.
+    With each shingle comes what it and all more frequent ones weigh, the most that the text
+    shares with another if this is the rarest shingle of both; last, the text's part of what
+    two texts must share. ``counts`` has the number of texts for each shingle cell.
+    """
+    found = counts[cells(shingles)]
+    order = np.lexsort((shingles, found))
+    weight = np.cumsum(weights[order], dtype=np.float64)
+    size = np.searchsorted(weight, (1 - threshold + 1e-6) * weight[-1], side="right") + 1
+    known = np.flatnonzero(found[order[:size]] > 1)
+    room = weight[-1] - weight[known] + weights[order[known]]
+    return shingles[order[known]], room, (1 - 1e-6) * threshold / (1 + threshold) * weight[-1]
+
+
+def rare_buckets(docs: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
+    """``id``, ``component`` and a ``bucket`` with ``room`` and ``need`` for each of the text's rarest shingles.
 
+    Near copies of one text have most shingles in common, but hardly the rarest ones, unless
+    they are similar enough.
+    """
+
+    def bags(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        for first, texts in chunks(column_texts(batch, "text")):
+            for i, words in enumerate(word_hashes(texts)):
+                if len(words):
+                    yield first + i, *weighted_shingles(words, idf)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << CELL_BITS)
+        for batch in batches:
+            for _, shingles, _ in bags(batch):
+                counts[np.unique(cells(shingles))] += 1
+        yield pa.RecordBatch.from_pandas(as_part(TaskContext.get().partitionId(), counts).astype({"part": "int32"}))
+
+    docs = materialize(docs.select("id", "component", "text"), "crowded-texts")
+    counted = total_vector(docs.mapInArrow(count, PART_SCHEMA), docs.rdd.getNumPartitions())
+    counts = docs.sparkSession.sparkContext.broadcast(counted)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, shingles, weights in bags(batch):
+                buckets, room, need = rarest_share(shingles, weights, counts.value, threshold)
+                item = {c: np.full(len(buckets), batch.column(c)[row].as_py()) for c in ("id", "component")}
+                yield pa.record_batch(item | {"bucket": buckets.view(np.int64), "room": room, "need": np.full(len(buckets), need)})
 
-@F.pandas_udf(ArrayType(LongType()))
-def fine_bands(sketches: pd.Series) -> pd.Series:
-    """The keys of the longer bands, from the sketches' bytes."""
-    drawn = (mixed(np.frombuffer(sketch, np.uint8).astype(np.uint64) + np.uint64(1)) for sketch in sketches)
-    return pd.Series([band_keys(own, FINE_BANDS, FINE_ROWS) for own in drawn], dtype=object)
+    return docs.mapInArrow(deal, "id long, component long, bucket long, room double, need double").distinct()
 
 
 def signatures(docs: DataFrame, idf: np.ndarray) -> DataFrame:
@@ -171,7 +215,7 @@ def near_duplicate_groups(
     similar = similar_groups(
         members,
         similar=lambda pairs: similar_texts(pairs, signed, texts, idf, threshold).distinct(),
-        finer=lambda ids: signed.join(ids, "id").select(*ids.columns, F.explode(fine_bands("sketch")).alias("bucket")).distinct(),
+        finer=lambda ids: rare_buckets(texts.join(ids, "id"), idf, threshold),
     )
     similar = materialize(similar, "similar-texts")
 
