@@ -18,7 +18,6 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +25,6 @@ from sortline.llm.buckets import similar_groups
 from sortline.llm.points import chunks, column_texts
 from sortline.llm.rows import pack, unpack
 from sortline.llm.shingles import CELL_BITS, cells, jaccard, mixed, weighted_shingles, word_hashes, word_rarity
-from sortline.operators.merging import PART_SCHEMA, as_part, total_vector
 from sortline.session import materialize, ship_package
 
 DRAWS = 100
@@ -108,33 +106,46 @@ def rarest_share(
     return shingles[order[known]], room, (1 - 1e-6) * threshold / (1 + threshold) * weight[-1]
 
 
-def rare_buckets(docs: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
-    """``id``, ``component`` and a ``bucket`` with ``room`` and ``need`` for each of the text's rarest shingles.
+def text_bags(batch: pa.RecordBatch, idf: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Row, shingles and weights of each text with words."""
+    for first, texts in chunks(column_texts(batch, "text")):
+        for i, words in enumerate(word_hashes(texts)):
+            if len(words):
+                yield first + i, *weighted_shingles(words, idf)
 
-    Near copies of one text have most shingles in common, but hardly the rarest ones, unless
-    they are similar enough.
-    """
 
-    def bags(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        for first, texts in chunks(column_texts(batch, "text")):
-            for i, words in enumerate(word_hashes(texts)):
-                if len(words):
-                    yield first + i, *weighted_shingles(words, idf)
+def shingle_counts(docs: DataFrame, idf: np.ndarray) -> np.ndarray:
+    """The number of texts for each shingle cell.
+
+    Tasks send a row for each cell that they found, so no task holds the counts of several others.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << CELL_BITS)
+        counts = np.zeros(1 << CELL_BITS, np.int64)
         for batch in batches:
-            for _, shingles, _ in bags(batch):
+            for _, shingles, _ in text_bags(batch, idf):
                 counts[np.unique(cells(shingles))] += 1
-        yield pa.RecordBatch.from_pandas(as_part(TaskContext.get().partitionId(), counts).astype({"part": "int32"}))
+        used = np.flatnonzero(counts)
+        yield pa.record_batch({"cell": used, "n": counts[used]})
+
+    found = docs.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(1 << CELL_BITS, np.int64)
+    counts[found["cell"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
+    return counts
 
+
+def rare_buckets(docs: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
+    """``id``, ``component`` and a ``bucket`` with ``room`` and ``need`` for each of the text's rarest shingles.
+
+    Near copies of one text have most shingles in common, but hardly the rarest ones, unless
+    they are similar enough.
+    """
     docs = materialize(docs.select("id", "component", "text"), "crowded-texts")
-    counted = total_vector(docs.mapInArrow(count, PART_SCHEMA), docs.rdd.getNumPartitions())
-    counts = docs.sparkSession.sparkContext.broadcast(counted)
+    counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, idf))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, shingles, weights in bags(batch):
+            for row, shingles, weights in text_bags(batch, idf):
                 buckets, room, need = rarest_share(shingles, weights, counts.value, threshold)
                 item = {c: np.full(len(buckets), batch.column(c)[row].as_py()) for c in ("id", "component")}
                 yield pa.record_batch(item | {"bucket": buckets.view(np.int64), "room": room, "need": np.full(len(buckets), need)})
